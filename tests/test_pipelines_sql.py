@@ -1,0 +1,48 @@
+"""Each stage and report of both analyses against its SQL statement, on the
+sf0.01 tables and on the small table set with NULLs and repeated keys."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from sellerscope.plans import halfyear as H
+from sellerscope.plans import halfyear_sql as HS
+from sellerscope.plans import quarter as Q
+from sellerscope.plans import quarter_sql as QS
+from tests.compare import assert_same, duck_connection
+
+CASES = [
+    (H.hy_cohort, HS.HY_COHORT_SQL, False),
+    (H.hy_api_gpv, HS.HY_API_GPV_SQL, False),
+    (H.hy_total_gpv, HS.HY_TOTAL_GPV_SQL, False),
+    (H.hy_cb_loss, HS.HY_CB_LOSS_SQL, False),
+    (H.hy_trend, HS.HY_TREND_SQL, False),
+    (H.hy_api_share_report, HS.HY_API_SHARE_REPORT_SQL, True),
+    (H.hy_band_report, HS.HY_BAND_REPORT_SQL, True),
+    (H.hy_large_seller_report, HS.HY_LARGE_SELLER_REPORT_SQL, True),
+    (H.hy_band_q1_report, HS.HY_BAND_Q1_REPORT_SQL, True),
+    (Q.qtr_cohort, QS.QT_COHORT_SQL, False),
+    (Q.qtr_total_gpv, QS.QT_TOTAL_GPV_SQL, False),
+    (Q.qtr_cb_loss, QS.QT_CB_LOSS_SQL, False),
+    (Q.qtr_trend, QS.QT_TREND_SQL, False),
+    (Q.qtr_exposure_2021, QS.QT_EXPOSURE_2021_SQL, False),
+    (Q.qtr_exposure_2019, QS.QT_EXPOSURE_2019_SQL, False),
+    (Q.qtr_exposure_union, QS.QT_EXPOSURE_UNION_SQL, False),
+    (Q.qtr_rated_sellers, QS.QT_RATED_SELLERS_SQL, False),
+    (Q.qtr_risk_rate_report, QS.QT_RISK_RATE_REPORT_SQL, True),
+    (Q.qtr_rating_rate_report, QS.QT_RATING_RATE_REPORT_SQL, True),
+    (Q.qtr_rule_volume_report, QS.QT_RULE_VOLUME_REPORT_SQL, True),
+    (Q.qtr_large_rule_volume_report, QS.QT_LARGE_RULE_VOLUME_REPORT_SQL, True),
+    (Q.qtr_rating_report, QS.QT_RATING_REPORT_SQL, True),
+    (Q.qtr_exposure_band_report, QS.QT_EXPOSURE_BAND_REPORT_SQL, True),
+    (Q.qtr_rated_2021_sellers, QS.QT_RATED_2021_SELLERS_SQL, False),
+]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("fn,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql(spark, root, table_set, fn, sql, ordered):
+    data_dir = os.path.join(root, table_set)
+    assert_same(fn(spark, data_dir), duck_connection(data_dir), sql, ordered=ordered)

@@ -18,7 +18,11 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in INPUT_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
+        path = os.path.join(data_dir, t + ".parquet")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        if os.path.exists(path) or "*" in path:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

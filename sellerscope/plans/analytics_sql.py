@@ -342,3 +342,13 @@ WEEKLY_PORTFOLIO_EXPOSURE_SQL = """SELECT cohort_date, count(DISTINCT user_token
   count(DISTINCT user_token) FILTER (WHERE non_delivery_exposure > 0) AS exposed_cnt,
   CAST(sum(non_delivery_exposure) AS DECIMAL(38,2)) AS exposure_dllr
 FROM (SELECT DISTINCT * FROM exposure_snapshots) GROUP BY 1"""
+
+RATING_TRANSITION_COUNTS_SQL = """WITH r AS (
+  SELECT user_token, CASE credit_risk_rating WHEN 'MINIMAL' THEN 1 WHEN 'LOW' THEN 2 WHEN 'MEDIUM' THEN 3
+    WHEN 'HIGH' THEN 4 WHEN 'CRITICAL' THEN 5 END AS sqrr,
+    row_number() OVER (PARTITION BY user_token ORDER BY updated_at, review_id) AS i
+  FROM risk_reviews WHERE updated_at IS NOT NULL
+)
+SELECT a.sqrr AS from_sqrr, b.sqrr AS to_sqrr, count(*) AS pair_cnt
+FROM r a JOIN r b ON a.user_token = b.user_token AND b.i = a.i + 1
+GROUP BY 1, 2"""

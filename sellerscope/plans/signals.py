@@ -96,7 +96,7 @@ def build_chargeback_anomaly_scores(chargebacks: DataFrame, rule_results: DataFr
     first_week = F.min("week_start").over(by_seller)
     n = (F.datediff("week_start", first_week) / F.lit(7)).cast("int")
     scored = weeks.withColumn("history_weeks", n)
-    nd = F.col("history_weeks").cast("double")
+    nd = F.when(F.col("history_weeks") > 0, F.col("history_weeks").cast("double"))
     cb_mean, cb_score = _history_score("chargeback_cnt", before, nd)
     fl_mean, fl_score = _history_score("flag_cnt", before, nd)
     enough = F.col("history_weeks") >= F.lit(min_history_weeks)

@@ -12,7 +12,9 @@ import pandas as pd
 import pytest
 
 from sellerscope.plans import signals as S
+from sellerscope.plans import signals_sql as SQ
 from sellerscope.sources.tables import read_input
+from tests.compare import assert_same, duck_connection
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -80,6 +82,11 @@ def test_anomaly_scores_match_brute_force(spark, data_dir):
             assert r["is_anomaly"] == (max(cb_score, flag_score) >= S.ANOMALY_SCORE)
 
 
+def test_anomaly_scores_match_sql(spark, data_dir):
+    assert_same(S.chargeback_anomaly_scores(spark, data_dir), duck_connection(data_dir),
+                SQ.CHARGEBACK_ANOMALY_SCORES_SQL)
+
+
 def test_anomaly_scores_on_built_rows(spark):
     # Made-up seller activity: three quiet weeks of volume, then a burst of
     # chargebacks, a repeated chargeback row and a NULL seller.

@@ -62,7 +62,8 @@ class Measure:
     timestamp: bool = False
 
 
-def period_sums(facts: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame:
+def period_sums(facts: DataFrame, key: str, measures: Sequence[Measure],
+                extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per ``key`` with one conditional sum per (measure, period).
 
     Output columns are ``<period label><suffix>`` in measure, then period
@@ -70,6 +71,8 @@ def period_sums(facts: DataFrame, key: str, measures: Sequence[Measure]) -> Data
     0 otherwise, so a seller with rows only outside every period gets 0 and a
     column is NULL only when every value it sums is NULL. Cents are summed as
     integers (the cheap, codegen'd path) and converted to dollars once.
+    ``extra`` maps further output names to aggregates computed in the same
+    pass and kept as they are.
     """
     aggs, names = [], []
     for m in measures:
@@ -78,8 +81,9 @@ def period_sums(facts: DataFrame, key: str, measures: Sequence[Measure]) -> Data
             name = f"{p.label}{m.suffix}"
             aggs.append(F.sum(F.when(cond, F.col(m.value)).otherwise(F.lit(0))).alias(name))
             names.append(name)
-    summed = facts.groupBy(key).agg(*aggs)
-    return summed.select(F.col(key), *[to_dollars(n).alias(n) for n in names])
+    extra = extra or {}
+    summed = facts.groupBy(key).agg(*aggs, *[c.alias(n) for n, c in extra.items()])
+    return summed.select(F.col(key), *[to_dollars(n).alias(n) for n in names], *extra)
 
 
 def keep_keys(facts: DataFrame, keys: DataFrame, fact_key: str, key: str) -> DataFrame:

@@ -21,6 +21,7 @@ from sellerscope import config as C
 from sellerscope.functions.expressions import (
     annualized_band,
     only_in_period,
+    period_label,
     pick_period,
     share_above,
 )
@@ -97,6 +98,11 @@ def build_hy_trend(hy_cohort: DataFrame, hy_total_gpv: DataFrame, hy_cb_loss: Da
         .join(hy_cb_loss.withColumnRenamed("user_token", "unit_token"), "unit_token", "left")
         .join(hy_api_gpv, "unit_token", "left")
     )
+    return _trend_columns(rows)
+
+
+def _trend_columns(rows: DataFrame) -> DataFrame:
+    """Pick each row's own half-year from the wide measure columns; band and flag it."""
     gpv = pick_period("batch", {b: f"{b}_GPV" for b in _LABELS})
     api = pick_period("batch", {b: f"{b}_GPV_API" for b in _LABELS})
     cb = pick_period("batch", {b: f"{b}_cb" for b in _LABELS})
@@ -174,15 +180,51 @@ def build_hy_band_q1_report(hy_trend: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ from inputs
 
+def _seller_api_rows(payments: DataFrame) -> DataFrame:
+    """One row per seller (NULL token included) with its API volume columns
+    and the array of half-year labels it has qualifying payments in; a date
+    in no half-year adds a NULL label. Both come from one grouped pass over
+    the qualifying payments."""
+    q = qualifying_payments(payments)
+    label = period_label("payment_trx_recognized_date", HY.batches)
+    present = {f"__in_{b}": F.max((label == F.lit(b)).cast("int")) for b in _LABELS}
+    present["__in_none"] = F.max(label.isNull().cast("int"))
+    sums = period_sums(q, "unit_token",
+                       [Measure("amount_base_unit_usd", "_GPV_API", [*HY.batches, HY.q1_volume],
+                                "payment_trx_recognized_date")], extra=present)
+    labels = [F.when(F.col(f"__in_{b}") == 1, F.array(F.lit(b))).otherwise(F.array().cast("array<string>"))
+              for b in _LABELS]
+    labels.append(F.when(F.col("__in_none") == 1, F.array(F.lit(None).cast("string")))
+                  .otherwise(F.array().cast("array<string>")))
+    return sums.withColumn("__batches", F.concat(*labels)).drop(*present)
+
+
 def trend_from_inputs(payments: DataFrame, seller_daily: DataFrame, chargebacks: DataFrame) -> DataFrame:
-    """The whole chain from the three raw inputs to the trend rows."""
-    hc = build_hy_cohort(payments)
-    return build_hy_trend(
-        hc,
-        build_hy_total_gpv(seller_daily, hc),
-        build_hy_cb_loss(chargebacks, hc),
-        build_hy_api_gpv(payments),
-    )
+    """The whole chain from the three raw inputs to the trend rows.
+
+    Same rows as ``build_hy_trend`` over the separate stages, planned so the
+    payments are read once: the cohort half-years and the API volume come
+    from one grouped pass, the daily volume and chargeback sums are joined
+    one row per seller, and only then is each seller exploded into its
+    half-year rows. A NULL token matches no measure, as in the stage joins.
+    """
+    sellers = _seller_api_rows(payments)
+    gpv = period_sums(seller_daily, "user_token",
+                      [Measure("gpv_payment_amount_base_unit_usd", "_GPV", [*HY.batches, HY.q1_volume],
+                               "payment_trx_recognized_date")])
+    periods = [*HY.batches, HY.q1_chargebacks]
+    cb = period_sums(chargebacks, "user_token", [
+        Measure("chargeback_cents", "_cb", periods, "payment_created_at", timestamp=True),
+        Measure("loss_cents", "_loss", periods, "payment_created_at", timestamp=True),
+    ])
+    api_cols = [c for c in sellers.columns if c.endswith("_GPV_API")]
+    keyed = sellers.select("unit_token", "__batches",
+                           *[F.when(F.col("unit_token").isNotNull(), F.col(c)).alias(c) for c in api_cols])
+    joined = (keyed
+              .join(gpv.withColumnRenamed("user_token", "unit_token"), "unit_token", "left")
+              .join(cb.withColumnRenamed("user_token", "unit_token"), "unit_token", "left"))
+    rows = joined.select(F.explode("__batches").alias("batch"), *[c for c in joined.columns if c != "__batches"])
+    return _trend_columns(rows)
 
 
 def hy_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

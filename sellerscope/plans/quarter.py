@@ -272,8 +272,19 @@ class QuarterInputs:
 
 
 def _trend(i: QuarterInputs) -> DataFrame:
+    """The trend over the raw inputs with the payments read once: the
+    per-seller volume and chargeback sums are joined to the cohort rows
+    without first being cut to cohort sellers, which the left joins from the
+    cohort side make unnecessary, so no second cohort pass feeds a semi join."""
     qc = build_qtr_cohort(i.payments)
-    return build_qtr_trend(qc, build_qtr_total_gpv(i.seller_daily, qc), build_qtr_cb_loss(i.chargebacks, qc))
+    gpv = period_sums(i.seller_daily, "user_token",
+                      [Measure("gpv_payment_amount_base_unit_usd", "_GPV", QT.batches,
+                               "payment_trx_recognized_date")])
+    cb = period_sums(i.chargebacks, "user_token", [
+        Measure("chargeback_cents", "_cb", QT.batches, "payment_created_at", timestamp=True),
+        Measure("loss_cents", "_loss", QT.batches, "payment_created_at", timestamp=True),
+    ])
+    return build_qtr_trend(qc, gpv, cb)
 
 
 def _union(i: QuarterInputs) -> DataFrame:

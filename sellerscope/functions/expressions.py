@@ -29,13 +29,18 @@ def in_period(date, period: Period) -> Column:
     return col(date).between(F.lit(period.start), F.lit(period.end))
 
 
+def midnight(day: dt.date) -> Column:
+    """00:00:00 of a calendar day as a ``TIMESTAMP_NTZ`` literal. A Python
+    ``datetime`` literal would be a zoned ``TIMESTAMP``, and comparing it with
+    an NTZ column converts the column through the session time zone."""
+    return F.lit(day).cast("timestamp_ntz")
+
+
 def in_period_ts(ts, period: Period) -> Column:
     """Timestamp test with date-only bounds: from 00:00:00 on the first day
     to exactly 00:00:00 on the last day, both included. Later times on the
     last day fall outside, as a date-bounded ``BETWEEN`` on a timestamp does."""
-    lo = dt.datetime.combine(period.start, dt.time())
-    hi = dt.datetime.combine(period.end, dt.time())
-    return col(ts).between(F.lit(lo), F.lit(hi))
+    return col(ts).between(midnight(period.start), midnight(period.end))
 
 
 def period_label(date, periods: Iterable[Period]) -> Column:
@@ -122,7 +127,7 @@ def millis_to_date(ms) -> Column:
 
 def millis_to_timestamp(ms) -> Column:
     """Epoch milliseconds as a UTC wall-clock ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("MILLISECOND", col(ms), F.lit(dt.datetime(1970, 1, 1)))
+    return F.timestamp_add("MILLISECOND", col(ms), midnight(dt.date(1970, 1, 1)))
 
 
 def week_start(date) -> Column:

@@ -19,7 +19,9 @@ from sellerscope.functions.expressions import (
     annualized_band,
     half_year_label,
     in_period,
+    midnight,
     millis_to_date,
+    millis_to_timestamp,
     quarter_label,
     rating_ordinal,
     ratio_bps,
@@ -300,9 +302,9 @@ def build_quarterly_trend_all_quarters(payments: DataFrame, seller_daily: DataFr
 def _next_quarter_start(batch_col, batches) -> F.Column:
     expr = None
     for p in batches:
-        nxt = dt.datetime.combine(p.end + dt.timedelta(days=1), dt.time())
+        nxt = midnight(p.end + dt.timedelta(days=1))
         cond = batch_col == F.lit(p.label)
-        expr = F.when(cond, F.lit(nxt)) if expr is None else expr.when(cond, F.lit(nxt))
+        expr = F.when(cond, nxt) if expr is None else expr.when(cond, nxt)
     return expr
 
 
@@ -390,7 +392,7 @@ def build_rule_flag_loss_followup(rule_results: DataFrame, chargebacks: DataFram
     flags = _rule_rows(rule_results).where(
         (F.col("__flag") == 1) & F.col("user_token").isNotNull()).select(
         "rule_result_id", "rule_name", "user_token", "__day",
-        F.timestamp_add("MILLISECOND", F.col("created_at_millis"), F.lit(dt.datetime(1970, 1, 1))).alias("t"))
+        millis_to_timestamp("created_at_millis").alias("t"))
     losses = distinct_by(chargebacks, "chargeback_id").where(F.col("loss_cents") > 0)
     loss_days = losses.groupBy("user_token", F.to_date("chargeback_created_at").alias("loss_day")).agg(
         F.min("chargeback_created_at").alias("first_t"), F.max("chargeback_created_at").alias("last_t"))

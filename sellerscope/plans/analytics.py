@@ -313,11 +313,18 @@ def build_rating_asof_period_end(qtr_trend: DataFrame, risk_reviews: DataFrame)
     updated before the next quarter starts, latest time winning, ties each
     giving a row."""
     trend = qtr_trend.select("batch", "unit_token", "gpv_dllr", "annualized_gpv_band")
-    bound = trend.select("batch", "unit_token",
-                         _next_quarter_start(F.col("batch"), C.QUARTER.batches).alias("__bound"))
+    # The quarters are a fixed short list, so each review is paired with the
+    # quarters it precedes by an explode inside its task. Reviews are never
+    # shuffled by seller alone, where a seller with a huge history would
+    # land in one task; the grouped max below hashes on (batch, seller).
+    bounds = F.array(*[F.struct(F.lit(p.label).alias("batch"),
+                                _next_quarter_start(F.lit(p.label), C.QUARTER.batches).alias("bound"))
+                       for p in C.QUARTER.batches])
     rv = risk_reviews.where(F.col("updated_at").isNotNull()).select(
-        F.col("user_token").alias("unit_token"), "updated_at", "credit_risk_rating")
-    cand = bound.join(rv, "unit_token").where(F.col("updated_at") < F.col("__bound"))
+        F.col("user_token").alias("unit_token"), "updated_at", "credit_risk_rating",
+        F.explode(bounds).alias("__q"))
+    cand = rv.where(F.col("updated_at") < F.col("__q.bound")).select(
+        F.col("__q.batch").alias("batch"), "unit_token", "updated_at", "credit_risk_rating")
     latest = latest_per_key(cand, ["batch", "unit_token"], "updated_at").select(
         "batch", "unit_token", rating_ordinal("credit_risk_rating").alias("sqrr"))
     return trend.join(latest, ["batch", "unit_token"], "left").select(

@@ -344,7 +344,13 @@ def build_exposure_asof_period_end(qtr_trend: DataFrame, snapshots: DataFrame) -
     per_day = snapshots.where(F.col("cohort_date") <= F.lit(max(ends.values()))).groupBy(
         F.col("user_token").alias("unit_token"), "cohort_date").agg(
         F.max("non_delivery_exposure").alias("presale_dllr"))
-    cand = trend.join(per_day, "unit_token").where(F.col("cohort_date") <= F.col("period_end"))
+    # Each seller-day is paired with the quarters whose end it does not pass
+    # by an explode over the fixed quarter list, so the best snapshot is a
+    # grouped max on (batch, seller) with no join on the seller alone.
+    quarter_ends = F.array(*[F.struct(F.lit(b).alias("batch"), F.lit(d).alias("end")) for b, d in ends.items()])
+    cand = per_day.select("unit_token", "cohort_date", "presale_dllr", F.explode(quarter_ends).alias("__q")).where(
+        F.col("cohort_date") <= F.col("__q.end")).select(
+        F.col("__q.batch").alias("batch"), "unit_token", "cohort_date", "presale_dllr")
     best = cand.groupBy("batch", "unit_token").agg(
         F.max(F.struct("cohort_date", "presale_dllr")).alias("s"))
     out = trend.join(best, ["batch", "unit_token"], "left")

@@ -125,9 +125,12 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, b
     centres = slots.join(fullness, "key").groupBy("bucket").agg(F.max(F.struct("fullness", "key"))["key"].alias("b"))
     pairs = slots.join(centres, "bucket").filter("key != b").select(F.col("key").alias("a"), "b").distinct()
 
-    links = written(_confirmed(source, pairs, words, percent), "links")
+    # Whole texts are shuffled once, and only those that share a bucket are needed again.
+    shared_texts = source.join(slots.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    shared_texts = written(shared_texts, "texts")
+    links = written(_confirmed(shared_texts, pairs, words, percent), "links")
     groups = connected_components(links)
-    more = written(_across_groups(source, slots, groups, words, percent), "links")
+    more = written(_across_groups(shared_texts, slots, groups, words, percent), "links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
     own = F.when(F.col("n_shingles") > 0, F.coalesce("component", "key"))
@@ -137,21 +140,14 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, b
     return labelled.drop("doc_id").join(first, "component", "left").select("key", "n_shingles", "component", "component_id")
 
 
-def _texts_of(source: DataFrame, keys: DataFrame) -> DataFrame:
-    """(key, text) once for each of ``keys``."""
-    return source.join(keys.distinct(), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
-
-
-def _confirmed(source: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = written(pairs, "pairs")
-    texts = written(_texts_of(source, pairs.select(F.explode(F.array("a", "b")).alias("key"))), "texts")
+def _confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of keys of ``texts`` whose full shingle sets are similar enough."""
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(words, percent), "a binary, b binary")
 
 
-def _across_groups(source: DataFrame, slots: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+def _across_groups(texts: DataFrame, slots: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between texts that share a bucket of three or more but are in different groups so far.
 
     Shingles are put in one order, rarest first. Two sets that are similar enough
@@ -163,7 +159,7 @@ def _across_groups(source: DataFrame, slots: DataFrame, groups: DataFrame, words
     labels = labels.withColumn("component", F.coalesce("component", "key"))
     mixed_buckets = labels.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo != hi")
     open_texts = written(labels.join(mixed_buckets, "bucket", "left_semi").select("key", "component").distinct(), "open")
-    sets = _texts_of(source, open_texts.select("key")).join(open_texts, "key").select("key", "component", "text")
+    sets = texts.join(open_texts, "key").select("key", "component", "text")
     sets = written(sets.mapInArrow(_sets(words), "key binary, component binary, shingles array<long>"), "sets")
 
     rows = sets.select("key", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
@@ -175,7 +171,7 @@ def _across_groups(source: DataFrame, slots: DataFrame, groups: DataFrame, words
     most = F.least(F.expr("a.n - a.at"), F.expr("b.n - b.at"))
     fits = (F.expr("a.component < b.component")) & (100 * most >= percent * (F.expr("a.n + b.n") - most))
     pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & fits).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
-    return _confirmed(source, pairs.distinct(), words, percent)
+    return _confirmed(texts, pairs.distinct(), words, percent)
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

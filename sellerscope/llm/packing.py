@@ -12,6 +12,8 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,39 +22,80 @@ from pyspark.sql import functions as F
 
 from sellerscope.llm.stages import written
 
-#: Distinct words whose ids a task remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 400_000
+#: Distinct words whose ids a Python worker remembers; beyond it those learned last go, as common words come early.
+REMEMBERED_WORDS = 800_000
+#: New words that are encoded as one text, with a character between them that texts hardly ever hold.
+JOINED_WORDS = 24
+BETWEEN_WORDS = "\x01"
+#: Documents whose new words are encoded together.
+BLOCK_DOCUMENTS = 128
 
 
-def _pieces(tokenizer_file: str, size: int, end_id: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class WordEncoder:
+    """Encodes texts word by word with a vocabulary that never joins characters across white space."""
+
+    def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        known: dict[str, bytes] = {}
-        end = np.uint32(end_id).tobytes()
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known: dict[str, bytes] = {}
+        self.between = self._ids([BETWEEN_WORDS])[0]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        size = JOINED_WORDS if len(self.between) == 1 else 1
+        groups = [words[at : at + size] for at in range(0, len(words), size)]
+        for group, ids in zip(groups, self._ids([f" {BETWEEN_WORDS} ".join(g) for g in groups]), strict=True):
+            cuts = np.flatnonzero(ids == self.between[0]).tolist() if size > 1 else []
+            if len(cuts) == len(group) - 1:
+                data = ids.tobytes()
+                parts = [data[4 * a + 4 : 4 * b] for a, b in zip([-1, *cuts], [*cuts, len(ids)], strict=True)]
+            else:  # a word holds the character itself
+                parts = [i.tobytes() for i in self._ids(group)]
+            self.known.update(zip(group, parts, strict=True))
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
+        split = [words_of(t or "") for t in texts]
+        words = set().union(*split)
+        if len(self.known) + len(words) > REMEMBERED_WORDS:
+            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
+        self._learn(list(words.difference(self.known)))
+        return (b"".join(map(self.known.__getitem__, w)) for w in split)
+
+
+def words_of(text: str) -> list[str]:
+    """The text split at white space; Python also splits at four control characters, which aren't white space to tokenizers."""
+    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+        return re.split("[ \n]+", text)
+    return text.split()
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder stays in each Python worker from task to task, with the words that it knows."""
+    return WordEncoder(tokenizer_file)
+
+
+def _pieces(tokenizer_file: str, size: int, end_id: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = _encoder(tokenizer_file), np.uint32(end_id).tobytes()
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
         for batch in batches:
-            columns: list[list] = [[], [], [], [], []]
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                # This vocabulary never joins characters across white space, so words can be encoded alone.
-                words = re.split("[ \n]+", text or "")
-                fresh = [w for w in set(words) if w not in known]
-                if len(known) + len(fresh) > REMEMBERED_WORDS:
-                    known, fresh = {}, list(set(words))
-                if fresh:
-                    found = tokenizer.encode_batch(fresh, add_special_tokens=False)
-                    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(fresh, found, strict=True))
-                ids = b"".join([known[w] for w in words]) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * size)):
-                    part = ids[at : at + 4 * size]
-                    for column, value in zip(columns, (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)), strict=True):
-                        column.append(value)
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "piece", "start", "length", "ids_crc32"]
-            )
+            for first in range(0, batch.num_rows, BLOCK_DOCUMENTS):
+                part = batch.slice(first, BLOCK_DOCUMENTS)
+                rows = []
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist()), strict=True):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), 4 * size)):
+                        data = ids[at : at + 4 * size]
+                        rows.append((doc_id, piece, at // 4, len(data) // 4, zlib.crc32(data)))
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return run
 

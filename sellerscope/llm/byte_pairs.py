@@ -10,14 +10,18 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-#: Distinct words whose ids a task remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 300_000
+#: Distinct words whose ids a Python worker remembers; beyond it those learned last go, as common words come early.
+REMEMBERED_WORDS = 800_000
+#: Documents whose new words are merged together.
+BLOCK_DOCUMENTS = 128
 #: How a byte-level vocabulary splits text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = np.iinfo(np.int64).max
@@ -51,6 +55,7 @@ class BytePairVocabulary:
         self.pair_results = np.array([ids[a + b] for a, b in merges], np.int64)[order]
         self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.word_pattern = regex.compile(WORD_PATTERN)
+        self.added_ids = {token: np.uint32(i).tobytes() for token, i in self.added.items()}
         self.known: dict[str, bytes] = {}
 
     def merged(self, words: list[bytes]) -> list[np.ndarray]:
@@ -86,24 +91,23 @@ class BytePairVocabulary:
             symbols, owner = symbols[stays], owner[stays]
         return results
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers; strings of added tokens get their own ids."""
-        parts = self.added_pattern.split(text) if self.added_pattern else [text]
-        out = []
-        for k, part in enumerate(parts):
-            if k % 2:
-                out.append(np.uint32(self.added[part]).tobytes())
-                continue
-            words = self.word_pattern.findall(part)
-            fresh = {w for w in words if w not in self.known}
-            if len(self.known) + len(fresh) > REMEMBERED_WORDS:
-                self.known, fresh = {}, set(words)
-            if fresh:
-                new = list(fresh)
-                found = self.merged([w.encode() for w in new])
-                self.known.update((w, ids.astype("<u4").tobytes()) for w, ids in zip(new, found, strict=True))
-            out.append(b"".join([self.known[w] for w in words]))
-        return b"".join(out)
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; strings of added tokens get their own ids, null counts as empty."""
+        split = [self._words(t or "") for t in texts]
+        words = set().union(*split)
+        if len(self.known) + len(words) > REMEMBERED_WORDS:
+            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
+        new = list(words.difference(self.known, self.added_ids))
+        found = self.merged([w.encode() for w in new])
+        self.known.update((w, ids.astype("<u4").tobytes()) for w, ids in zip(new, found, strict=True))
+        self.known.update(self.added_ids)
+        return [b"".join(map(self.known.__getitem__, w)) for w in split]
+
+    def _words(self, text: str) -> list[str]:
+        if not self.added_pattern or not self.added_pattern.search(text):
+            return self.word_pattern.findall(text)
+        parts = self.added_pattern.split(text)
+        return [w for k, part in enumerate(parts) for w in ([part] if k % 2 else self.word_pattern.findall(part))]
 
     def decode(self, ids: bytes) -> str:
         """The text of ids as :meth:`encode` gives them; bytes that aren't UTF-8 become U+FFFD."""
@@ -111,6 +115,12 @@ class BytePairVocabulary:
         return b"".join([table[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(vocabulary_json: str) -> BytePairVocabulary:
+    """One vocabulary stays in each Python worker from task to task, with the words that it knows."""
+    return BytePairVocabulary(vocabulary_json)
+
+
 def encoded(docs: DataFrame, vocabulary_file: str, with_ids: bool = False) -> DataFrame:
     """Encode every text of ``docs`` (doc_id, text) and decode the ids again.
 
@@ -123,13 +133,12 @@ def encoded(docs: DataFrame, vocabulary_file: str, with_ids: bool = False) -> Da
         vocabulary_json = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = BytePairVocabulary(vocabulary_json)
+        vocabulary = _vocabulary(vocabulary_json)
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, BLOCK_DOCUMENTS):
+                part = batch.slice(at, BLOCK_DOCUMENTS)
                 rows = []
-                for text in part.column("text").to_pylist():
-                    ids = vocabulary.encode(text or "")
+                for ids in vocabulary.encode(part.column("text").to_pylist()):
                     decoded = vocabulary.decode(ids)
                     row = [len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()]
                     rows.append((*row, np.frombuffer(ids, "<i4"), decoded) if with_ids else row)

@@ -116,3 +116,19 @@ QUARTER = QuarterPreset()
 
 # Half-year labels used by reports that span the whole data history.
 ALL_HALF_YEARS = tuple(half_years((2018, 2), (2021, 2)))
+
+
+@dataclass(frozen=True)
+class ScaledPeriod(Period):
+    """A period with the factor that makes its volume a year's."""
+
+    per_year: int = 1
+
+
+# Years beside a half-year and a quarter, for a look at the long run and the latest state.
+MIXED_PERIODS = (
+    ScaledPeriod("2019", _d("2019-01-01"), _d("2019-12-31"), 1),
+    ScaledPeriod("2020", _d("2020-01-01"), _d("2020-12-31"), 1),
+    ScaledPeriod("2021H1", _d("2021-01-01"), _d("2021-06-30"), 2),
+    ScaledPeriod("2021Q1", _d("2021-01-01"), _d("2021-03-31"), 4),
+)

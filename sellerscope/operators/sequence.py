@@ -1,83 +1,34 @@
-"""Pairs of neighbouring rows within a key, without a per-key window.
+"""Pairs of neighbouring rows within a key, without one window over the whole key.
 
-A window partitioned by the key puts all of one key's rows into one task; a
-seller holding a third of the rows would then sort a third of the table in
-one task. Here the rows are range-partitioned on (key, order columns), which
-splits a hot key across many tasks, and each task pairs neighbours in its
-sorted slice with pandas. The only rows that cross a task boundary, the
-first and last row of every task (two per task), are paired in a final small
-step.
+A window partitioned by the key alone puts all of one key's rows into one
+task. Here rows are paired within each key and slot (such as a day), and
+neighbours in different slots are found from the first and last row of every
+slot, so a key's last step holds at most one row per slot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str], value: str,
-                      partitions: int | None = None) -> DataFrame:
+def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str], value: str, slot: Column) -> DataFrame:
     """Every pair of rows that are neighbours in the order ``order`` within the
-    same ``key``: columns ``key``, ``from_<value>``, ``to_<value>``. ``order``
-    must make the order total (end it with a unique id)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    key_t, val_t = fields[key], fields[value]
-    rows = (df.select(key, *order, value)
-              .repartitionByRange(n, key, *order)
-              .sortWithinPartitions(key, *order)
-              .select(F.spark_partition_id().alias("pid"), key, value))
-    out_schema = T.StructType([
-        T.StructField("kind", T.IntegerType()),  # 0 first row of a task, 1 pair, 2 last row
-        T.StructField("pid", T.IntegerType()),
-        T.StructField("k", key_t),
-        T.StructField("a", val_t),
-        T.StructField("b", val_t),
-    ])
-
-    integral = isinstance(val_t, T.IntegralType)
-
-    def typed(values: pd.Series) -> pd.Series:
-        return values.astype("Int64") if integral else values
-
-    def frame(kind, pids, keys, a, b) -> pd.DataFrame:
-        def plain(x, dtype=None):
-            return pd.Series(list(x), dtype=dtype)
-        return pd.DataFrame({"kind": plain(kind, "int32"), "pid": plain(pids, "int32"), "k": plain(keys, object),
-                             "a": typed(plain(a)), "b": typed(plain(b))})
-
-    def pair_up(batches):
-        carry = None  # last row of the previous batch of this task
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if carry is None:
-                yield frame([0], pdf["pid"].iloc[:1], pdf[key].iloc[:1], pdf[value].iloc[:1], pdf[value].iloc[:1])
-                full = pdf
-            else:
-                full = pd.concat([carry, pdf], ignore_index=True)
-            keys, vals = full[key], full[value]
-            same = (keys.shift(1) == keys) & keys.notna()
-            same.iloc[0] = False
-            yield frame([1] * int(same.sum()), full["pid"][same], keys[same], vals.shift(1)[same], vals[same])
-            carry = full.iloc[-1:]
-        if carry is not None:
-            yield frame([2], carry["pid"], carry[key], carry[value], carry[value])
-
-    marked = rows.mapInPandas(pair_up, out_schema)
-    inner = marked.where(F.col("kind") == 1).select(
-        F.col("k").alias(key), F.col("a").alias(f"from_{value}"), F.col("b").alias(f"to_{value}"))
-    # First and last rows of the tasks: at most two per task, in task order.
-    ends = marked.where(F.col("kind") != 1)
-    w = Window.orderBy("pid", "kind")
-    linked = ends.select(
-        "kind", "k", "a",
-        F.lag("kind").over(w).alias("pk"), F.lag("k").over(w).alias("pkey"), F.lag("a").over(w).alias("pa"))
-    across = linked.where((F.col("kind") == 0) & (F.col("pk") == 2) & (F.col("pkey") == F.col("k"))).select(
-        F.col("k").alias(key), F.col("pa").alias(f"from_{value}"), F.col("a").alias(f"to_{value}"))
-    return inner.unionByName(across)
+    same non-NULL ``key``: columns ``key``, ``from_<value>``, ``to_<value>``.
+
+    ``order`` must make the order total (end it with a unique id), and
+    ``slot`` must never fall while ``order`` rises.
+    """
+    names = [key, f"from_{value}", f"to_{value}"]
+    rows = df.where(F.col(key).isNotNull()).select(key, *order, value, slot.alias("__slot"))
+    within = Window.partitionBy(key, "__slot").orderBy(*order)
+    inner = rows.select(key, F.lag(value).over(within).alias("__a"), F.col(value).alias("__b"),
+                        F.row_number().over(within).alias("__n")).where("__n > 1")
+    place = F.struct(*order)
+    ends = rows.groupBy(key, "__slot").agg(F.min_by(value, place).alias("__b"), F.max_by(value, place).alias("__last"))
+    slots = Window.partitionBy(key).orderBy("__slot")
+    across = ends.select(key, F.lag("__last").over(slots).alias("__a"), "__b",
+                         F.row_number().over(slots).alias("__n")).where("__n > 1")
+    return inner.unionByName(across).select(key, "__a", "__b").toDF(*names)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from sellerscope import config as C
 from sellerscope.functions.expressions import (
     MONEY,
-    annualized_band,
     half_year_label,
     in_period,
     midnight,
@@ -32,7 +31,6 @@ from sellerscope.functions.expressions import (
 from sellerscope.operators.core import (
     Measure,
     cohort,
-    keep_keys,
     latest_per_key,
     money_sum,
     ordered,
@@ -51,11 +49,6 @@ def _read(spark, data_dir, name):
     return read_input(spark, data_dir, name)
 
 
-def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per key, for tables whose rows with equal keys are copies."""
-    return df.dropDuplicates([key])
-
-
 # ------------------------------------------------------------ payments
 
 def build_qualifying_payments(payments: DataFrame) -> DataFrame:
@@ -104,10 +97,10 @@ def build_payment_heavy_hitters(payments: DataFrame, min_share: float = 0.01) ->
 
 def build_recognition_lag_profile(payments: DataFrame) -> DataFrame:
     """Payments and amounts by days between creation and recognition."""
-    p = distinct_by(payments.select(
+    p = payments.select(
         "payment_id",
         F.datediff("payment_trx_recognized_date", F.to_date("payment_created_at")).alias("lag_days"),
-        "amount_base_unit_usd"), "payment_id")
+        "amount_base_unit_usd").distinct()
     return p.groupBy("lag_days").agg(
         F.count(F.lit(1)).alias("payment_cnt"), F.sum("amount_base_unit_usd").alias("amount_cents"))
 
@@ -115,9 +108,12 @@ def build_recognition_lag_profile(payments: DataFrame) -> DataFrame:
 # ---------------------------------------------------------- chargebacks
 
 def _cb_half_years(chargebacks: DataFrame) -> DataFrame:
-    cb = distinct_by(chargebacks, "chargeback_id")
-    d = F.to_date("payment_created_at")
-    return cb.where(d.between(F.lit(_WINDOW[0]), F.lit(_WINDOW[1]))).withColumn("batch", half_year_label(d))
+    """Each dispute of the half-years once; rows with one chargeback_id are copies.
+    The bounds are on the stored column, so they reach the scan."""
+    t = F.col("payment_created_at")
+    cb = chargebacks.where((t >= midnight(_WINDOW[0])) & (t < midnight(_WINDOW[1] + dt.timedelta(days=1))))
+    return cb.select("chargeback_id", "user_token", "reason_code", "chargeback_cents", "loss_cents",
+                     half_year_label(F.to_date(t)).alias("batch")).distinct()
 
 
 def build_loss_by_reason(chargebacks: DataFrame) -> DataFrame:
@@ -137,7 +133,8 @@ def build_loss_by_reason(chargebacks: DataFrame) -> DataFrame:
 def build_chargeback_maturity(chargebacks: DataFrame, horizons=(30, 60, 90, 180)) -> DataFrame:
     """Per payment month, chargeback dollars that arrived within each horizon
     of days (multiples of 24 hours) after the payment, and in total."""
-    cb = distinct_by(chargebacks, "chargeback_id")
+    cb = chargebacks.select("chargeback_id", "payment_created_at", "chargeback_created_at",
+                            "chargeback_cents").distinct()
     aggs = [F.count(F.lit(1)).alias("cb_cnt")]
     for h in horizons:
         within = F.col("chargeback_created_at") <= F.col("payment_created_at") + F.expr(f"INTERVAL {h} DAYS")
@@ -170,9 +167,8 @@ def build_chargeback_rate_by_product(payments: DataFrame, chargebacks: DataFrame
         & in_period("payment_trx_recognized_date", C.Period("w", *_WINDOW))
     ).select("payment_id", "product_name", half_year_label("payment_trx_recognized_date").alias("batch"),
              "amount_base_unit_usd")
-    p = distinct_by(p, "payment_id")
-    cb = distinct_by(chargebacks.select("chargeback_id", "payment_id", "chargeback_cents", "loss_cents"),
-                     "chargeback_id")
+    p = p.distinct()
+    cb = chargebacks.select("chargeback_id", "payment_id", "chargeback_cents", "loss_cents").distinct()
     per_payment = cb.where(F.col("payment_id").isNotNull()).groupBy("payment_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("chargeback_cents").alias("cb"), F.sum("loss_cents").alias("loss"))
     j = p.join(per_payment, "payment_id", "left")
@@ -190,17 +186,18 @@ def build_chargeback_rate_by_product(payments: DataFrame, chargebacks: DataFrame
 # ----------------------------------------------------- half-year cohorts
 
 def build_cohort_retention(hy_cohort: DataFrame, labels=tuple(HALF_LABELS)) -> DataFrame:
-    """Sellers of each first API half-year still active in each later one."""
-    c = hy_cohort.where(F.col("unit_token").isNotNull())
-    first = c.groupBy("unit_token").agg(F.min("batch").alias("first_batch"))
-    active = c.join(first, "unit_token").groupBy("first_batch", "batch").agg(
-        F.count(F.lit(1)).alias("seller_cnt"))
-    sizes = first.groupBy("first_batch").agg(F.count(F.lit(1)).alias("cohort_size"))
-    grid = sizes.withColumn("batch", F.explode(F.array(*[F.lit(b) for b in labels]))).where(
-        F.col("batch") >= F.col("first_batch"))
-    out = grid.join(active, ["first_batch", "batch"], "left").select(
-        "first_batch", "batch", "cohort_size", F.coalesce("seller_cnt", F.lit(0)).cast("long").alias("seller_cnt"))
-    return out.withColumn("retention", F.col("seller_cnt") / F.col("cohort_size"))
+    """Sellers of each first API half-year still active in each later one.
+    Each seller is one row with its half-years, so the cohort is computed once."""
+    sellers = hy_cohort.where(F.col("unit_token").isNotNull()).groupBy("unit_token").agg(
+        F.collect_set("batch").alias("batches"))
+    g = sellers.groupBy(F.array_min("batches").alias("first_batch")).agg(
+        F.count(F.lit(1)).alias("cohort_size"),
+        *[F.count_if(F.array_contains("batches", b)).alias(f"__{b}") for b in labels])
+    active = F.explode(F.array(*[F.struct(F.lit(b).alias("batch"), F.col(f"__{b}").alias("seller_cnt")) for b in labels]))
+    return g.select("first_batch", "cohort_size", active.alias("__a")).where(
+        F.col("__a.batch") >= F.col("first_batch")).select(
+        "first_batch", "__a.batch", "cohort_size", "__a.seller_cnt",
+        (F.col("__a.seller_cnt") / F.col("cohort_size")).alias("retention"))
 
 
 def build_band_migration(hy_trend: DataFrame, labels=tuple(HALF_LABELS)) -> DataFrame:
@@ -273,10 +270,16 @@ def build_seller_monthly_volume(payments: DataFrame, seller_daily: DataFrame) ->
     daily = seller_daily.where(in_period("payment_trx_recognized_date", span)).groupBy(
         "user_token", F.trunc("payment_trx_recognized_date", "month").alias("month")).agg(
         F.sum("gpv_payment_amount_base_unit_usd").alias("total"), F.count(F.lit(1)).alias("rows"))
-    daily = keep_keys(daily, api, "user_token", "user_token")
-    j = daily.join(api, ["user_token", "month"], "full_outer")
+    # Months are gathered per seller, so that the join keeps API sellers only and payments are read once.
+    api = api.groupBy("user_token").agg(F.collect_list(F.struct(
+        "month", "api", F.lit(None).cast("long").alias("total"), F.lit(0).cast("long").alias("rows"))).alias("__api"))
+    daily = daily.groupBy("user_token").agg(F.collect_list(F.struct(
+        "month", F.lit(None).cast("long").alias("api"), "total", "rows")).alias("__daily"))
+    both = F.concat("__api", F.coalesce("__daily", F.slice("__api", 1, 0)))
+    j = api.join(daily, "user_token", "left").select("user_token", F.inline(both)).groupBy("user_token", "month").agg(
+        *[F.sum(c).alias(c) for c in ("api", "total", "rows")])
     out = j.select("user_token", "month",
-                   F.when(F.col("rows").isNotNull(), to_dollars("total")).alias("total_gpv_dllr"),
+                   F.when(F.col("rows") > 0, to_dollars("total")).alias("total_gpv_dllr"),
                    to_dollars("api").alias("api_gpv_dllr"))
     return out.withColumn("api_share", safe_ratio("api_gpv_dllr", "total_gpv_dllr"))
 
@@ -289,13 +292,11 @@ def build_quarterly_trend_all_quarters(payments: DataFrame, seller_daily: DataFr
     quarters = C.quarters((2019, 1), (2021, 2))
     labels = [p.label for p in quarters]
     qc = cohort(qualifying_payments(payments), quarters)
-    gpv = keep_keys(period_sums(seller_daily, "user_token", [
-        Measure("gpv_payment_amount_base_unit_usd", "_GPV", quarters, "payment_trx_recognized_date")]),
-        qc, "user_token", "unit_token")
-    cb = keep_keys(period_sums(chargebacks, "user_token", [
+    gpv = period_sums(seller_daily, "user_token", [
+        Measure("gpv_payment_amount_base_unit_usd", "_GPV", quarters, "payment_trx_recognized_date")])
+    cb = period_sums(chargebacks, "user_token", [
         Measure("chargeback_cents", "_cb", quarters, "payment_created_at", timestamp=True),
-        Measure("loss_cents", "_loss", quarters, "payment_created_at", timestamp=True)]),
-        qc, "user_token", "unit_token")
+        Measure("loss_cents", "_loss", quarters, "payment_created_at", timestamp=True)])
     return Q.trend_rows(qc, gpv, cb, labels, C.QUARTER.periods_per_year)
 
 
@@ -406,8 +407,7 @@ def build_rule_flag_loss_followup(rule_results: DataFrame, chargebacks: DataFram
         (F.col("__flag") == 1) & F.col("user_token").isNotNull()).select(
         "rule_result_id", "rule_name", "user_token", "__day",
         millis_to_timestamp("created_at_millis").alias("t"))
-    losses = distinct_by(chargebacks, "chargeback_id").where(F.col("loss_cents") > 0)
-    loss_days = losses.groupBy("user_token", F.to_date("chargeback_created_at").alias("loss_day")).agg(
+    loss_days = chargebacks.where(F.col("loss_cents") > 0).groupBy("user_token", F.to_date("chargeback_created_at").alias("loss_day")).agg(
         F.min("chargeback_created_at").alias("first_t"), F.max("chargeback_created_at").alias("last_t"))
     spread = loss_days.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(days)))).withColumn(
         "__day", F.date_sub("loss_day", F.col("k")))

@@ -7,9 +7,6 @@ flags by losses pairs every flag with every loss of the seller, and the
 latest review comes from a correlated maximum.
 """
 
-from sellerscope.plans.halfyear_sql import HY_COHORT_CTE, HY_TREND_CTE, QUALIFYING_PAYMENTS_CTE
-from sellerscope.plans.quarter_sql import QT_TREND_CTE
-
 _HALF = ("CAST(year({d}) AS VARCHAR) || CASE WHEN month({d}) <= 6 THEN 'H1' ELSE 'H2' END")
 _QTR = "CAST(year({d}) AS VARCHAR) || 'Q' || CAST(quarter({d}) AS VARCHAR)"
 
@@ -25,6 +22,16 @@ cbh AS (
   WHERE CAST(payment_created_at AS DATE) BETWEEN DATE '2019-01-01' AND DATE '2021-06-30'
 )"""
 
+#: Payments that make a seller an API seller.
+QUALIFYING_PAYMENTS_CTE = """qp AS (
+  FROM payments SELECT *
+  WHERE contains(product_name, 'API') AND is_gpv = 1 AND currency_code = 'USD'
+    AND payment_trx_recognized_date >= DATE '2019-01-01' AND payment_trx_recognized_date < DATE '2021-07-01'
+)"""
+
+API_HALF_YEARS_SQL = f"""WITH {QUALIFYING_PAYMENTS_CTE}
+SELECT DISTINCT unit_token, {_HALF.format(d='payment_trx_recognized_date')} AS batch FROM qp"""
+
 QUALIFYING_PAYMENTS_SQL = f"""WITH {QUALIFYING_PAYMENTS_CTE}
 SELECT payment_id, unit_token, payment_trx_recognized_date, product_name,
   CAST(amount_base_unit_usd * 0.01 AS DECIMAL(22,2)) AS amount_dllr
@@ -102,7 +109,7 @@ SELECT g.product_name, g.batch, {_dollars('g.gpv')} AS gpv_dllr, coalesce(c.cb_c
     / CAST({_dollars('g.gpv')} AS DOUBLE) * 10000 END AS cb_rate_bps
 FROM g LEFT JOIN c ON g.product_name = c.product_name AND g.batch = c.batch"""
 
-COHORT_RETENTION_SQL = f"""WITH {HY_COHORT_CTE},
+COHORT_RETENTION_SQL = f"""WITH hc AS ({API_HALF_YEARS_SQL}),
 c AS (SELECT * FROM hc WHERE unit_token IS NOT NULL),
 f AS (SELECT unit_token, min(batch) AS first_batch FROM c GROUP BY 1),
 sizes AS (SELECT first_batch, count(*) AS cohort_size FROM f GROUP BY 1),
@@ -113,25 +120,6 @@ SELECT s.first_batch, l.batch, s.cohort_size, coalesce(a.n, 0) AS seller_cnt,
 FROM sizes s JOIN labels l ON l.batch >= s.first_batch
 LEFT JOIN act a ON a.first_batch = s.first_batch AND a.batch = l.batch"""
 
-BAND_MIGRATION_SQL = f"""WITH {HY_TREND_CTE},
-t AS (SELECT * FROM trend WHERE unit_token IS NOT NULL),
-steps AS (SELECT * FROM (VALUES ('2019H1', '2019H2'), ('2019H2', '2020H1'), ('2020H1', '2020H2'),
-  ('2020H2', '2021H1')) s(a, b))
-SELECT s.a AS from_batch, s.b AS to_batch, x.annualized_gpv_band AS from_band,
-  y.annualized_gpv_band AS to_band, count(*) AS seller_cnt
-FROM steps s JOIN t x ON x.batch = s.a JOIN t y ON y.batch = s.b AND y.unit_token = x.unit_token
-GROUP BY 1, 2, 3, 4"""
-
-API_SHARE_HISTOGRAM_SQL = f"""WITH {HY_TREND_CTE}
-SELECT batch,
-  CASE WHEN gpv_dllr IS NULL OR gpv_dllr <= 0 OR gpv_dllr_api IS NULL THEN 'none'
-       WHEN gpv_dllr_api < 0 THEN 'below_0'
-       WHEN gpv_dllr_api > gpv_dllr THEN 'above_1'
-       ELSE CAST((SELECT count(*) FROM range(1, 11) r(k) WHERE gpv_dllr_api * 10 >= k * gpv_dllr) AS VARCHAR)
-  END AS share_bucket,
-  count(*) AS seller_cnt
-FROM trend WHERE unit_token IS NOT NULL GROUP BY 1, 2"""
-
 SELLER_MONTHLY_VOLUME_SQL = f"""WITH {QUALIFYING_PAYMENTS_CTE},
 sellers AS (SELECT DISTINCT unit_token FROM qp WHERE unit_token IS NOT NULL),
 api AS (
@@ -191,34 +179,6 @@ SELECT batch, unit_token, gpv_dllr,
   cb_dllr, loss_dllr
 FROM m"""
 
-RATING_ASOF_PERIOD_END_SQL = f"""WITH {QT_TREND_CTE},
-b AS (SELECT *, CASE batch WHEN '2019Q1' THEN TIMESTAMP '2019-04-01 00:00:00'
-                           WHEN '2021Q1' THEN TIMESTAMP '2021-04-01 00:00:00' END AS bound FROM qtrend),
-lt AS (
-  SELECT b.batch, b.unit_token, max(r.updated_at) AS t FROM b JOIN risk_reviews r
-    ON r.user_token = b.unit_token AND r.updated_at < b.bound GROUP BY 1, 2
-)
-SELECT b.batch, b.unit_token,
-  CASE r.credit_risk_rating WHEN 'MINIMAL' THEN 1 WHEN 'LOW' THEN 2 WHEN 'MEDIUM' THEN 3
-    WHEN 'HIGH' THEN 4 WHEN 'CRITICAL' THEN 5 END AS sqrr,
-  b.gpv_dllr, b.annualized_gpv_band
-FROM b LEFT JOIN lt ON lt.batch = b.batch AND lt.unit_token = b.unit_token
-LEFT JOIN risk_reviews r ON r.user_token = lt.unit_token AND r.updated_at = lt.t"""
-
-EXPOSURE_ASOF_PERIOD_END_SQL = f"""WITH {QT_TREND_CTE},
-b AS (SELECT batch, unit_token, CASE batch WHEN '2019Q1' THEN DATE '2019-03-31'
-                                           WHEN '2021Q1' THEN DATE '2021-03-31' END AS period_end FROM qtrend),
-sd AS (
-  SELECT b.batch, b.unit_token, b.period_end, max(e.cohort_date) AS snapshot_date
-  FROM b LEFT JOIN exposure_snapshots e ON e.user_token = b.unit_token AND e.cohort_date <= b.period_end
-  GROUP BY 1, 2, 3
-)
-SELECT sd.batch, sd.unit_token, sd.snapshot_date,
-  (SELECT max(e.non_delivery_exposure) FROM exposure_snapshots e
-    WHERE e.user_token = sd.unit_token AND e.cohort_date = sd.snapshot_date) AS presale_dllr,
-  CAST(sd.period_end - sd.snapshot_date AS INTEGER) AS stale_days
-FROM sd"""
-
 RULE_HITS_BY_RULE_SQL = f"""SELECT rule_name, {_QTR.format(d='CAST(epoch_ms(created_at_millis) AS DATE)')} AS quarter,
   count(*) AS result_cnt, count(*) FILTER (WHERE rule_outcome = 'FLAG') AS flag_cnt,
   count(DISTINCT user_token) AS seller_cnt,

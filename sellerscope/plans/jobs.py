@@ -2,23 +2,21 @@
 
 Each job validates its inputs against the declared schemas before anything
 is written, then builds the stages in dependency order. Every stage is
-written whole (overwrite) to ``<out_dir>/<stage>`` and read back for the
+written to a new version of ``<out_dir>/<stage>`` and read back for the
 stages that depend on it, which cuts the lineage at each table and lets the
-reports share one computation of the trend. No stage writes a table it
-reads, so a run that stops part way and is started again rewrites every
-table and leaves exactly the tables of one clean run.
+reports share one computation of the trend. Readers see the new tables, all at
+once, when the last one is complete; read them with
+:func:`sellerscope.sources.tables.published`.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sellerscope.plans import halfyear as H
 from sellerscope.plans import quarter as Q
 from sellerscope.session import job_dir
-from sellerscope.sources.tables import read_inputs
+from sellerscope.sources.tables import Publisher, read_inputs
 
 HALF_YEAR_TABLES = ("hy_cohort", "hy_api_gpv", "hy_total_gpv", "hy_cb_loss", "hy_trend",
                     "hy_api_share_report", "hy_band_report")
@@ -27,54 +25,43 @@ QUARTER_TABLES = ("qtr_cohort", "qtr_total_gpv", "qtr_cb_loss", "qtr_trend", "qt
                   "qtr_rule_volume_report", "qtr_rating_report")
 
 
-class StageWriter:
-    """Replaces stage tables under one folder and reads them back."""
-
-    def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark, self.out_dir = spark, out_dir
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.out_dir, name)
-
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-
-def run_halfyear_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the five half-year stages and both reports; return the trend."""
-    i = read_inputs(spark, data_dir, ["payments", "seller_daily", "chargebacks"])
-    w = StageWriter(spark, out_dir)
-    hc = w.replace("hy_cohort", H.build_hy_cohort(i["payments"]))
-    api = w.replace("hy_api_gpv", H.build_hy_api_gpv(i["payments"]))
-    gpv = w.replace("hy_total_gpv", H.build_hy_total_gpv(i["seller_daily"], hc))
-    cb = w.replace("hy_cb_loss", H.build_hy_cb_loss(i["chargebacks"], hc))
-    trend = w.replace("hy_trend", H.build_hy_trend(hc, gpv, cb, api))
-    w.replace("hy_api_share_report", H.build_hy_api_share_report(trend))
-    w.replace("hy_band_report", H.build_hy_band_report(trend))
+def run_halfyear_job(spark: SparkSession, source, out_dir: str) -> DataFrame:
+    """Write the five half-year stages and both reports; return the trend.
+    ``source`` is the folder of the inputs or maps their names to tables."""
+    i = read_inputs(spark, source, ["payments", "seller_daily", "chargebacks"])
+    p = Publisher(spark)
+    put = lambda name, df: p.write(f"{out_dir}/{name}", df)
+    hc = put("hy_cohort", H.build_hy_cohort(i["payments"]))
+    api = put("hy_api_gpv", H.build_hy_api_gpv(i["payments"]))
+    gpv = put("hy_total_gpv", H.build_hy_total_gpv(i["seller_daily"], hc))
+    cb = put("hy_cb_loss", H.build_hy_cb_loss(i["chargebacks"], hc))
+    trend = put("hy_trend", H.build_hy_trend(hc, gpv, cb, api))
+    put("hy_api_share_report", H.build_hy_api_share_report(trend))
+    put("hy_band_report", H.build_hy_band_report(trend))
+    p.publish()
     return trend
 
 
-def run_quarter_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the eight quarter stages and three reports; return the rated rows."""
-    i = read_inputs(spark, data_dir, ["payments", "seller_daily", "chargebacks", "exposure_snapshots",
-                                      "risk_reviews", "rule_results"])
-    w = StageWriter(spark, out_dir)
-    qc = w.replace("qtr_cohort", Q.build_qtr_cohort(i["payments"]))
-    gpv = w.replace("qtr_total_gpv", Q.build_qtr_total_gpv(i["seller_daily"], qc))
-    cb = w.replace("qtr_cb_loss", Q.build_qtr_cb_loss(i["chargebacks"], qc))
-    trend = w.replace("qtr_trend", Q.build_qtr_trend(qc, gpv, cb))
+def run_quarter_job(spark: SparkSession, source, out_dir: str) -> DataFrame:
+    """Write the eight quarter stages and three reports; return the rated rows.
+    ``source`` is the folder of the inputs or maps their names to tables."""
+    i = read_inputs(spark, source, ["payments", "seller_daily", "chargebacks", "exposure_snapshots",
+                                    "risk_reviews", "rule_results"])
+    p = Publisher(spark)
+    put = lambda name, df: p.write(f"{out_dir}/{name}", df)
+    qc = put("qtr_cohort", Q.build_qtr_cohort(i["payments"]))
+    gpv = put("qtr_total_gpv", Q.build_qtr_total_gpv(i["seller_daily"], qc))
+    cb = put("qtr_cb_loss", Q.build_qtr_cb_loss(i["chargebacks"], qc))
+    trend = put("qtr_trend", Q.build_qtr_trend(qc, gpv, cb))
     snaps = i["exposure_snapshots"]
-    w.replace("qtr_exposure_2021", Q.build_qtr_exposure(trend, snaps, ["2021Q1"]))
-    w.replace("qtr_exposure_2019", Q.build_qtr_exposure(trend, snaps, ["2019Q1"]))
-    union = w.replace("qtr_exposure_union", Q.build_qtr_exposure_union(trend, snaps))
-    rated = w.replace("qtr_rated_sellers", Q.build_qtr_rated_sellers(union, i["risk_reviews"]))
-    w.replace("qtr_risk_rate_report", Q.build_qtr_risk_rate_report(rated))
-    w.replace("qtr_rule_volume_report", Q.build_qtr_rule_volume_report(rated, i["rule_results"]))
-    w.replace("qtr_rating_report", Q.build_qtr_rating_report(rated))
+    put("qtr_exposure_2021", Q.build_qtr_exposure(trend, snaps, ["2021Q1"]))
+    put("qtr_exposure_2019", Q.build_qtr_exposure(trend, snaps, ["2019Q1"]))
+    union = put("qtr_exposure_union", Q.build_qtr_exposure_union(trend, snaps))
+    rated = put("qtr_rated_sellers", Q.build_qtr_rated_sellers(union, i["risk_reviews"]))
+    put("qtr_risk_rate_report", Q.build_qtr_risk_rate_report(rated))
+    put("qtr_rule_volume_report", Q.build_qtr_rule_volume_report(rated, i["rule_results"]))
+    put("qtr_rating_report", Q.build_qtr_rating_report(rated))
+    p.publish()
     return rated
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerscope import config as C
@@ -176,17 +176,14 @@ def build_qtr_rating_rate_report(qtr_rated_sellers: DataFrame) -> DataFrame:
 
 
 def rule_weeks(rule_results: DataFrame) -> DataFrame:
-    """Distinct (unit_token, Monday week) of rule results in the window. The
-    epoch filter is on the raw column so it reaches the scan; the distinct is
-    partially aggregated, so a seller with many results shrinks to a few rows
-    before any shuffle or join."""
+    """(unit_token, Monday week) of every rule result in the window. The epoch
+    filter is on the raw column so it reaches the scan."""
     lo, hi = C.RULE_WINDOW_MILLIS
     return (
         rule_results
         .where(F.col("created_at_millis").between(lo, hi) & F.col("user_token").isNotNull())
         .select(F.col("user_token").alias("unit_token"),
                 week_start(millis_to_date("created_at_millis")).alias("week"))
-        .distinct()
     )
 
 
@@ -200,13 +197,15 @@ def build_qtr_rule_volume_report(qtr_rated_sellers: DataFrame, rule_results: Dat
     if bands is not None:
         rated = rated.where(F.col("annualized_gpv_band").isin(list(bands)))
     pairs = rated.where(F.col("unit_token").isNotNull()).select("unit_token", "sqrr").distinct()
-    joined = rule_weeks(rule_results).join(pairs, "unit_token", "inner")
+    weeks = rule_weeks(rule_results)
     if approximate:
+        joined = weeks.join(pairs, "unit_token")  # a sketch needs no distinct rows
         weekly = joined.groupBy("week", "sqrr").agg(
             F.approx_count_distinct("unit_token", 0.01).alias("weekly_cnt"))
         name = "annualized_seller_cnt_est"
     else:
         # Both sides are distinct, so every (token, week, sqrr) occurs once.
+        joined = weeks.distinct().join(pairs, "unit_token")
         weekly = joined.groupBy("week", "sqrr").agg(F.count(F.lit(1)).alias("weekly_cnt"))
         name = "annualized_seller_cnt"
     out = weekly.groupBy("sqrr").agg((F.avg("weekly_cnt") * F.lit(float(C.WEEKS_PER_YEAR))).alias(name))
@@ -236,11 +235,13 @@ def build_qtr_exposure_band_report(qtr_exposure_2021: DataFrame) -> DataFrame:
     return ordered(g, "batch", "annualized_gpv_band")
 
 
-def build_qtr_rated_2021_sellers(qtr_rated_sellers: DataFrame, qtr_exposure_union: DataFrame) -> DataFrame:
+def build_qtr_rated_2021_sellers(qtr_exposure_union: DataFrame, risk_reviews: DataFrame) -> DataFrame:
     """Rated rows of sellers having a 2021Q1 exposure row, their 2019Q1 rows
-    included."""
-    keys = qtr_exposure_union.where(F.col("batch") == F.lit(_Q2021))
-    return keep_keys(qtr_rated_sellers, keys, "unit_token", "unit_token")
+    included. A seller has a few exposure rows, so a window finds it without
+    computing them twice."""
+    has_2021 = F.max(F.col("batch") == F.lit(_Q2021)).over(Window.partitionBy("unit_token"))
+    rows = qtr_exposure_union.withColumn("__has", has_2021).where("__has").drop("__has")
+    return build_qtr_rated_sellers(rows, risk_reviews)
 
 
 def build_approx_band_seller_counts(qtr_rated_sellers: DataFrame) -> DataFrame:
@@ -364,8 +365,7 @@ def qtr_exposure_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qtr_rated_2021_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     i = QuarterInputs(spark, data_dir)
-    union = _union(i)
-    return build_qtr_rated_2021_sellers(build_qtr_rated_sellers(union, i.risk_reviews), union)
+    return build_qtr_rated_2021_sellers(_union(i), i.risk_reviews)
 
 
 def approx_band_seller_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def rating_transitions(risk_reviews: DataFrame) -> DataFrame:
     reviews of a seller, ordered by update time, then review id."""
     timed = risk_reviews.where(F.col("updated_at").isNotNull()).select(
         "user_token", "updated_at", "review_id", rating_ordinal("credit_risk_rating").alias("sqrr"))
-    return consecutive_pairs(timed, "user_token", ["updated_at", "review_id"], "sqrr")
+    return consecutive_pairs(timed, "user_token", ["updated_at", "review_id"], "sqrr", F.to_date("updated_at"))
 
 
 def build_rating_transition_counts(risk_reviews: DataFrame) -> DataFrame:
@@ -28,36 +28,42 @@ def build_rating_transition_counts(risk_reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pair_cnt"))
 
 
+def stationary_shares(counts: np.ndarray) -> np.ndarray:
+    """Where repeated moves with these transition counts lead from a uniform mix.
+
+    A rating that is never left keeps its share. The chain that moves only every
+    other time has the same limit and never swings, so squaring its matrix 64
+    times gives that limit.
+    """
+    n = len(counts)
+    out = counts.sum(axis=1, keepdims=True)
+    moves = np.where(out > 0, counts / np.maximum(out, 1), np.eye(n))
+    moves = (moves + np.eye(n)) / 2
+    for _ in range(64):
+        moves = moves @ moves
+        moves /= moves.sum(axis=1, keepdims=True)
+    return moves.mean(axis=0)
+
+
 def build_rating_steady_state(risk_reviews: DataFrame) -> DataFrame:
     """Long-run share of each rating 1..5 under the observed transition
     probabilities, starting from a uniform mix. The transitions are counted
     on the cluster; only the 5 x 5 count matrix reaches the one task that
-    solves for the distribution."""
+    solves for the distribution. Without transitions all shares are equal."""
     n = len(RATING_LEVELS)
 
-    # Defined here so it travels to the Python workers by value.
-    def stationary(counts: pd.DataFrame) -> pd.DataFrame:
-        c = np.zeros((n, n))
-        for f, t, k in counts[["from_sqrr", "to_sqrr", "pair_cnt"]].itertuples(index=False):
-            c[int(f) - 1, int(t) - 1] += k
-        out = c.sum(axis=1)
-        p = np.where(out[:, None] > 0, c / np.where(out[:, None] > 0, out[:, None], 1), np.eye(n))
-        # The lazy chain (P + I) / 2 has the same stationary distributions and
-        # its powers converge even when P is periodic, to the Cesaro limit of P^k.
-        lazy = (p + np.eye(n)) / 2
-        s = np.full(n, 1.0 / n)
-        for _ in range(200000):
-            nxt = s @ lazy
-            done = np.abs(nxt - s).max() < 1e-16
-            s = nxt
-            if done:
-                break
-        return pd.DataFrame({"sqrr": np.arange(1, n + 1, dtype="int32"), "transition_cnt": out.astype("int64"),
-                             "share": s / s.sum()})
-
-    counts = build_rating_transition_counts(risk_reviews).where(
-        F.col("from_sqrr").between(1, n) & F.col("to_sqrr").between(1, n))
-    return counts.groupBy(F.lit(0).alias("g")).applyInPandas(stationary, "sqrr int, transition_cnt long, share double")
+    def solve(pairs: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros((n, n))
+        np.add.at(counts, (pairs["from_sqrr"].to_numpy(int) - 1, pairs["to_sqrr"].to_numpy(int) - 1), pairs["pair_cnt"])
+        return pd.DataFrame({"sqrr": range(1, n + 1), "transition_cnt": counts.sum(axis=1).astype(int),
+                             "share": stationary_shares(counts)})
+
+    counts = build_rating_transition_counts(risk_reviews).where("from_sqrr is not null and to_sqrr is not null")
+    ratings = F.col("id").cast("int")
+    every = risk_reviews.sparkSession.range(1, n + 1).select(
+        ratings.alias("from_sqrr"), ratings.alias("to_sqrr"), F.lit(0).cast("long").alias("pair_cnt"))
+    return counts.unionByName(every).groupBy(F.lit(0).alias("g")).applyInPandas(
+        solve, "sqrr int, transition_cnt long, share double")
 
 
 def rating_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,5 +28,12 @@ def shared_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """A stable folder for one job over one input folder, so a rerun or a
     restart finds its own earlier tables and checkpoints."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if ":/" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(shared_root(spark), "sellerscope", job, tag)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path in its terms."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p

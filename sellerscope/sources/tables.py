@@ -1,7 +1,8 @@
-"""Reading the inputs and writing stage tables.
+"""Reading the inputs and publishing results.
 
 Each input is a Parquet table ``<data_dir>/<name>.parquet`` (a file or a
-folder of part files). Reads use the declared schema from
+folder of part files), or any path or catalog table that a map from input name
+to place gives. Reads use the declared schema from
 :mod:`sellerscope.sources.schemas`, so Catalyst can prune columns and push
 filters into the scan without inferring anything.
 """
@@ -9,9 +10,13 @@ filters into the scan without inferring anything.
 from __future__ import annotations
 
 import os
+import time
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from sellerscope.session import file_system
 from sellerscope.sources.schemas import INPUTS
 
 
@@ -19,42 +24,126 @@ class SchemaMismatch(ValueError):
     """An input lacks a declared column or stores it with another type."""
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")
+def is_path(place: str) -> bool:
+    """Places with a slash are paths, others catalog names."""
+    return "/" in place
 
 
-def check_schema(found, name: str) -> None:
-    """Raise :class:`SchemaMismatch` unless ``found`` has every declared column
-    of input ``name`` with the declared type. Extra columns are allowed."""
-    declared = INPUTS[name]
+def table_path(source: str | Mapping[str, str], name: str) -> str:
+    """The place of input ``name``: in the folder ``source``, or as that map gives it."""
+    return os.path.join(source, f"{name}.parquet") if isinstance(source, str) else source[name]
+
+
+def schema_problems(found, name: str) -> list[str]:
+    """What ``found`` lacks of the declared columns of input ``name``. Extra columns are allowed."""
     have = {f.name.lower(): f.dataType for f in found.fields}
     problems = []
-    for f in declared.fields:
+    for f in INPUTS[name].fields:
         t = have.get(f.name.lower())
         if t is None:
             problems.append(f"missing column {f.name}")
         elif t != f.dataType:
             problems.append(f"{f.name} is {t.simpleString()}, expected {f.dataType.simpleString()}")
-    if problems:
+    return problems
+
+
+def check_schema(found, name: str) -> None:
+    """Raise :class:`SchemaMismatch` unless ``found`` has every declared column of ``name`` with the declared type."""
+    if problems := schema_problems(found, name):
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, *, validate: bool = True) -> DataFrame:
+def check_parts(spark: SparkSession, path: str, name: str) -> None:
+    """Compare the footer of every part file of an input with its declared schema, in tasks.
+
+    Spark itself looks at one part only and reads columns that others lack as NULL.
+    """
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) < 2:
+        return
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs, parquet
+        from pyspark.sql.pandas.types import from_arrow_schema
+
+        for batch in batches:
+            found = []
+            for uri in batch.column(0).to_pylist():
+                system, at = fs.FileSystem.from_uri(uri)
+                with system.open_input_file(at) as f:
+                    schema = from_arrow_schema(parquet.read_schema(f), prefer_timestamp_ntz=True)
+                found += [f"{p} in {uri}" for p in schema_problems(schema, name)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["problem"])
+
+    parts = spark.createDataFrame([(f,) for f in files], "uri string").repartition(min(len(files), 1000))
+    if problems := parts.mapInArrow(check, "problem string").take(5):
+        raise SchemaMismatch(f"{name}: " + "; ".join(p[0] for p in problems))
+
+
+def read_input(spark: SparkSession, source: str | Mapping[str, str], name: str, *, validate: bool = True) -> DataFrame:
     """Read one input with its declared schema.
 
-    With ``validate`` the stored file schema is compared with the declared one
-    first (a metadata-only read of the Parquet footers), so a mismatch fails
-    before any job runs.
+    With ``validate`` the stored schema is compared with the declared one
+    first (a metadata-only read), so a mismatch fails before any job runs.
     """
-    path = table_path(data_dir, name)
+    place = table_path(source, name)
+    if not is_path(place):
+        table = spark.table(place)
+        check_schema(table.schema, name)
+        return table.select(*INPUTS[name].names)
     if validate:
-        check_schema(spark.read.parquet(path).schema, name)
-    return spark.read.schema(INPUTS[name]).parquet(path)
+        check_schema(spark.read.parquet(place).schema, name)
+    return spark.read.schema(INPUTS[name]).parquet(place)
 
 
-def read_inputs(spark: SparkSession, data_dir: str, names, *, validate: bool = True) -> dict[str, DataFrame]:
-    """Validate every named input, then return them; nothing runs on a mismatch."""
-    if validate:
-        for n in names:
-            check_schema(spark.read.parquet(table_path(data_dir, n)).schema, n)
-    return {n: read_input(spark, data_dir, n, validate=False) for n in names}
+def read_inputs(spark: SparkSession, source: str | Mapping[str, str], names) -> dict[str, DataFrame]:
+    """Validate every part of every named input, then return them; nothing else runs on a mismatch."""
+    found = {n: read_input(spark, source, n) for n in names}
+    for n in names:
+        if is_path(place := table_path(source, n)):
+            check_parts(spark, place, n)
+    return found
+
+
+class Publisher:
+    """Writes results beside the ones in use, then switches readers over to all of them.
+
+    A target with a slash is a folder in which each run adds a version;
+    :func:`published` reads the latest that was switched to. Other targets are
+    catalog names, which become views of a table per version. A run that fails
+    switches nothing. Earlier versions stay, so whoever reads them can finish.
+    """
+
+    _DONE = "_PUBLISHED"
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.version, self.written = spark, f"v{time.time_ns():020d}", {}
+
+    def write(self, target: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version of ``target`` and read it back."""
+        place = os.path.join(target, self.version) if is_path(target) else f"{target}_{self.version}"
+        if is_path(target):
+            df.write.parquet(place)
+        else:
+            df.write.saveAsTable(place)
+        self.written[target] = place
+        return self.spark.read.parquet(place) if is_path(target) else self.spark.table(place)
+
+    def publish(self) -> None:
+        for target, place in self.written.items():
+            if is_path(target):
+                fs, p = file_system(self.spark, os.path.join(place, self._DONE))
+                fs.create(p).close()
+            else:
+                self.spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM {place}")
+
+
+def published(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of a result that a :class:`Publisher` wrote."""
+    if not is_path(target):
+        return spark.table(target)
+    fs, p = file_system(spark, os.path.join(target, "v*", Publisher._DONE))
+    done = sorted(str(s.getPath().getParent()) for s in fs.globStatus(p) or [])
+    if not done:
+        raise FileNotFoundError(f"nothing is published in {target}")
+    return spark.read.parquet(done[-1])

@@ -6,23 +6,17 @@ micro-batches, and progress is kept in a checkpoint under the shared
 checkpoint folder. Run with ``trigger(availableNow=True)`` the job processes
 what has arrived and stops; run again, it resumes where it stopped.
 
-* Cohort membership is a streaming ``dropDuplicates`` appended to a file sink.
-* Daily totals, weekly rule counts and chargeback totals are streaming
-  aggregations in update mode, written to a :class:`KeyedChangelog`.
-  Repeated payment and dispute ids are dropped by a streaming
-  ``dropDuplicates`` on the id before aggregating.
-* The payments table, latest ratings, latest exposure and half-year sums
-  are merged batch by batch into :class:`PartitionVersions` tables, rewriting
-  only the partitions a batch touches.
+Each micro-batch is summed and merged into a table, of which only the touched
+partitions are rewritten (see :mod:`sellerscope.streaming.store`). What must
+outlast a batch is in those tables, so no stream keeps state of its own.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sellerscope import config as C
 from sellerscope.functions.expressions import (
@@ -38,318 +32,258 @@ from sellerscope.operators.core import latest_per_key, qualifying_payments
 from sellerscope.session import job_dir
 from sellerscope.sources.schemas import INPUTS
 from sellerscope.sources.tables import check_schema, table_path
-from sellerscope.streaming.store import KeyedChangelog, PartitionVersions, is_directory
+from sellerscope.streaming.store import FILE, PartitionVersions, SeenIds, SeenPieces, is_directory, month_part
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_HDFS = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: Input that one micro-batch takes at most, so that a first run over years of data goes in steps.
+BATCH_BYTES = 64 << 30
+#: The half-years that the maintained period tables cover.
+ALL_TIME = C.Period("all", C.ALL_HALF_YEARS[0].start, C.ALL_HALF_YEARS[-1].end)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of one input with its declared schema. The input is a
-    folder of Parquet files or a single file; the stored schema is checked
-    first so a type mismatch fails before the stream starts."""
+    """A streaming read of one input with its declared schema and the file of
+    each row. The input is a folder of Parquet files or a single file; the
+    stored schema is checked first so a type mismatch fails before the stream
+    starts."""
     path = table_path(data_dir, name)
     check_schema(spark.read.parquet(path).schema, name)
     reader = spark.readStream.schema(INPUTS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    if not is_directory(spark, path):
+        reader, path = reader.option("pathGlobFilter", os.path.basename(path)), os.path.dirname(path)
+    return reader.parquet(path).select("*", F.col("_metadata.file_path").alias(FILE))
 
 
-def _use_disk_state(spark: SparkSession) -> None:
-    """Keep deduplication state on local disk (RocksDB) rather than the heap,
-    unless another provider was chosen for the session."""
-    if spark.conf.get(_PROVIDER, _HDFS) == _HDFS:
-        spark.conf.set(_PROVIDER, _ROCKSDB)
+def run_available(rows: DataFrame, apply, out_dir: str) -> None:
+    """Process everything that has arrived by ``apply(batch, batch_id)``, then stop."""
 
+    def held(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        apply(batch, batch_id)
+        batch.unpersist()
 
-def run_available(writer, checkpoint: str) -> None:
-    """Process everything that has arrived, then stop."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    q = rows.writeStream.foreachBatch(held).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+    q.trigger(availableNow=True).start().awaitTermination()
 
 
-# ------------------------------------------------- cohort membership
+def added(keys: list[str], counts: list[str]):
+    """A merge that adds the counts of old and new rows with equal keys; a sum of NULLs stays NULL."""
+    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.unionByName(new.select(*old.columns)).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
+    return combine
 
-def cohort_membership(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger=None) -> DataFrame:
-    """Half-year API cohort pairs appended once each as payments arrive."""
-    _use_disk_state(spark)
-    src = stream_input(spark, data_dir, "payments", max_files_per_trigger)
-    pairs = qualifying_payments(src).select(
-        "unit_token", period_label("payment_trx_recognized_date", C.HALF_YEAR.batches).alias("batch")
-    ).dropDuplicates(["unit_token", "batch"])
-    sink = os.path.join(out_dir, "membership")
-    run_available(pairs.writeStream.format("parquet").option("path", sink).outputMode("append"),
-                  os.path.join(out_dir, "checkpoint"))
-    return spark.read.schema("unit_token string, batch string").parquet(sink)
 
+# ------------------------------------------------------------ summed streams
+
+def cohort_membership(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger=None) -> DataFrame:
+    """Half-year API cohort pairs, each once, as payments arrive."""
+    table = PartitionVersions(os.path.join(out_dir, "membership"), "unit_token string, batch string", F.col("batch"))
 
-# ------------------------------------------- streaming aggregations
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        pairs = qualifying_payments(batch).select(
+            "unit_token", period_label("payment_trx_recognized_date", C.HALF_YEAR.batches).alias("batch")).distinct()
+        table.merge(pairs, batch_id, lambda old, new: old.unionByName(new).distinct())
 
-_DAILY_SCHEMA = T.StructType([
-    T.StructField("unit_token", T.StringType()), T.StructField("payment_trx_recognized_date", T.DateType()),
-    T.StructField("gpv_cents", T.LongType()), T.StructField("payment_cnt", T.LongType())])
+    run_available(stream_input(spark, data_dir, "payments", max_files_per_trigger), apply, out_dir)
+    return table.read(spark)
 
 
 def seller_daily_totals(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger=None) -> DataFrame:
     """Per seller and recognition day: volume cents and payments, each
     payment id counted once however late its copy arrives."""
-    _use_disk_state(spark)
-    src = stream_input(spark, data_dir, "payments", max_files_per_trigger)
-    agg = (src.where((F.col("is_gpv") == 1) & F.col("unit_token").isNotNull())
-              .dropDuplicates(["payment_id"])
-              .groupBy("unit_token", "payment_trx_recognized_date")
-              .agg(F.sum("amount_base_unit_usd").alias("gpv_cents"), F.count(F.lit(1)).alias("payment_cnt")))
-    log = KeyedChangelog(os.path.join(out_dir, "changes"), ["unit_token", "payment_trx_recognized_date"],
-                         _DAILY_SCHEMA)
-    run_available(agg.writeStream.outputMode("update").foreachBatch(log.write_batch),
-                  os.path.join(out_dir, "checkpoint"))
-    return log.current(spark)
+    keys = ["unit_token", "payment_trx_recognized_date"]
+    table = PartitionVersions(os.path.join(out_dir, "totals"),
+                              "unit_token string, payment_trx_recognized_date date, gpv_cents long, payment_cnt long",
+                              month_part("payment_trx_recognized_date"))
+    seen = SeenIds(os.path.join(out_dir, "seen"), "payment_id", "payment_trx_recognized_date")
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where((F.col("is_gpv") == 1) & F.col("unit_token").isNotNull())
+        new = seen.new_rows(rows.select("payment_id", *keys, "amount_base_unit_usd"), batch_id)
+        sums = new.groupBy(*keys).agg(F.sum("amount_base_unit_usd").alias("gpv_cents"),
+                                      F.count(F.lit(1)).alias("payment_cnt"))
+        table.merge(sums, batch_id, added(keys, ["gpv_cents", "payment_cnt"]))
+        new.unpersist()
 
-_WEEK_SCHEMA = T.StructType([
-    T.StructField("week_start", T.DateType()), T.StructField("user_token", T.StringType()),
-    T.StructField("n", T.LongType()), T.StructField("f", T.LongType())])
+    run_available(stream_input(spark, data_dir, "payments", max_files_per_trigger), apply, out_dir)
+    return table.read(spark)
 
 
 def weekly_rule_sellers(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger=None) -> DataFrame:
-    """Results, distinct sellers and flags per Monday week. The stream keeps
+    """Results, distinct sellers and flags per Monday week. The table keeps
     one counter per (week, seller), so a week's distinct count stays exact
     across micro-batches."""
-    _use_disk_state(spark)
-    src = stream_input(spark, data_dir, "rule_results", max_files_per_trigger)
-    agg = (src.where(F.col("created_at_millis").isNotNull())
-              .groupBy(week_start(millis_to_date("created_at_millis")).alias("week_start"), "user_token")
-              .agg(F.count(F.lit(1)).alias("n"),
-                   F.sum((F.col("rule_outcome") == F.lit("FLAG")).cast("long")).alias("f")))
-    log = KeyedChangelog(os.path.join(out_dir, "changes"), ["week_start", "user_token"], _WEEK_SCHEMA)
-    run_available(agg.writeStream.outputMode("update").foreachBatch(log.write_batch),
-                  os.path.join(out_dir, "checkpoint"))
-    return log.current(spark).groupBy("week_start").agg(
-        F.sum("n").alias("result_cnt"), F.count("user_token").alias("seller_cnt"),
-        F.sum("f").cast("long").alias("flag_cnt"))
-
-
-_CB_SCHEMA = T.StructType([
-    T.StructField("user_token", T.StringType()), T.StructField("batch", T.StringType()),
-    T.StructField("cb_cnt", T.LongType()), T.StructField("cb_cents", T.LongType()),
-    T.StructField("loss_cents", T.LongType())])
-
-
-def chargeback_totals(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger=None) -> DataFrame:
-    """Per seller and half-year of the disputed payment: disputes, chargeback
-    and loss dollars, each dispute id counted once."""
-    _use_disk_state(spark)
-    halves = C.ALL_HALF_YEARS
-    span = C.Period("all", halves[0].start, halves[-1].end)
-    src = stream_input(spark, data_dir, "chargebacks", max_files_per_trigger)
-    day = F.to_date("payment_created_at")
-    agg = (src.dropDuplicates(["chargeback_id"])
-              .where(in_period(day, span))
-              .groupBy("user_token", half_year_label(day).alias("batch"))
-              .agg(F.count(F.lit(1)).alias("cb_cnt"), F.sum("chargeback_cents").alias("cb_cents"),
-                   F.sum("loss_cents").alias("loss_cents")))
-    log = KeyedChangelog(os.path.join(out_dir, "changes"), ["user_token", "batch"], _CB_SCHEMA)
-    run_available(agg.writeStream.outputMode("update").foreachBatch(log.write_batch),
-                  os.path.join(out_dir, "checkpoint"))
-    return log.current(spark).select("user_token", "batch", "cb_cnt", to_dollars("cb_cents").alias("cb_dllr"),
-                                     to_dollars("loss_cents").alias("loss_dllr"))
-
-
-# ------------------------------------------------------ merge loads
-
-def _bucket(col: str, buckets: int):
-    return F.concat(F.lit("b"), F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("string"))
+    keys = ["week_start", "user_token"]
+    table = PartitionVersions(os.path.join(out_dir, "counts"), "week_start date, user_token string, n long, f long",
+                              month_part("week_start"))
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.where(F.col("created_at_millis").isNotNull()).groupBy(
+            week_start(millis_to_date("created_at_millis")).alias("week_start"), "user_token").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("rule_outcome") == F.lit("FLAG")).alias("f"))
+        table.merge(sums, batch_id, added(keys, ["n", "f"]))
 
-def _merge_stream(src: DataFrame, target: PartitionVersions, merge, checkpoint: str) -> None:
-    """For each micro-batch: read the touched partitions' current versions,
-    merge the batch into them and write them as the batch's version."""
+    run_available(stream_input(spark, data_dir, "rule_results", max_files_per_trigger), apply, out_dir)
+    return table.read(spark).groupBy("week_start").agg(
+        F.sum("n").alias("result_cnt"), F.count("user_token").alias("seller_cnt"), F.sum("f").alias("flag_cnt"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        parts = target.parts_of(batch)
-        if parts:
-            old = target.read(batch.sparkSession, before=batch_id, parts=parts)
-            target.write(merge(old, batch), batch_id)
-        batch.unpersist()
 
-    run_available(src.writeStream.foreachBatch(apply), checkpoint)
+def chargeback_totals(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger=None,
+                      span: C.Period = ALL_TIME) -> DataFrame:
+    """Per seller and half-year of the disputed payment: disputes, chargeback
+    and loss dollars, each dispute id counted once."""
+    keys = ["user_token", "batch"]
+    table = PartitionVersions(os.path.join(out_dir, "totals"),
+                              "user_token string, batch string, cb_cnt long, cb_cents long, loss_cents long", F.col("batch"))
+    seen = SeenIds(os.path.join(out_dir, "seen"), "chargeback_id", "day")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("chargeback_id", "user_token", F.to_date("payment_created_at").alias("day"),
+                            "chargeback_cents", "loss_cents").where(in_period("day", span))
+        new = seen.new_rows(rows, batch_id)
+        sums = new.groupBy("user_token", half_year_label("day").alias("batch")).agg(
+            F.count(F.lit(1)).alias("cb_cnt"), F.sum("chargeback_cents").alias("cb_cents"),
+            F.sum("loss_cents").alias("loss_cents"))
+        table.merge(sums, batch_id, added(keys, ["cb_cnt", "cb_cents", "loss_cents"]))
+        new.unpersist()
 
+    run_available(stream_input(spark, data_dir, "chargebacks", max_files_per_trigger), apply, out_dir)
+    return table.read(spark).select("user_token", "batch", "cb_cnt", to_dollars("cb_cents").alias("cb_dllr"),
+                                    to_dollars("loss_cents").alias("loss_dllr"))
 
-PAYMENTS_TABLE = INPUTS["payments"]
 
+# ------------------------------------------------------------ merge loads
 
-def payments_table(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger=None) -> DataFrame:
-    """Raw payment files merged into a table keyed by payment id. Partitions
-    are recognition months, which all copies of a payment share, so a load
-    rewrites only the months it brings payments for."""
-    target = PartitionVersions(os.path.join(out_dir, "table"), PAYMENTS_TABLE, F.concat(
-        F.lit("m"), F.coalesce(F.date_format("payment_trx_recognized_date", "yyyy-MM"), F.lit("none"))))
+def _bucket(col: str, buckets: int) -> Column:
+    return F.concat(F.lit("b"), F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("string"))
 
-    def merge(old: DataFrame, batch: DataFrame) -> DataFrame:
-        cols = [f.name for f in PAYMENTS_TABLE.fields]
-        both = old.withColumn("__p", F.lit(0)).unionByName(batch.select(*cols).withColumn("__p", F.lit(1)))
-        latest = both.groupBy("payment_id").agg(F.max_by(F.struct(*cols), "__p").alias("__r"))
-        return latest.select("__r.*")
 
-    src = stream_input(spark, data_dir, "payments", max_files_per_trigger)
-    _merge_stream(src, target, merge, os.path.join(out_dir, "checkpoint"))
-    return target.read(spark)
+def payments_table(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger=None,
+                   ids_per_part: int = 5_000_000) -> DataFrame:
+    """Raw payment files merged into a table keyed by payment id. Partitions
+    are ranges of ids, which rise in creation order, so a load rewrites only
+    the latest ranges, and a payment keeps its partition whatever changes in
+    it. A later load wins; within one load the latest recognition date does."""
+    names = INPUTS["payments"].names
+    table = PartitionVersions(os.path.join(out_dir, "table"), INPUTS["payments"],
+                              F.concat(F.lit("r"), F.floor(F.col("payment_id") / ids_per_part).cast("string")))
 
+    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+        order = F.struct("payment_trx_recognized_date", F.xxhash64(*names))
+        latest = new.groupBy("payment_id").agg(F.max_by(F.struct(*names), order).alias("__r")).select("__r.*")
+        return old.join(new.select("payment_id"), "payment_id", "left_anti").select(*names).unionByName(latest)
 
-_RATING_SCHEMA = T.StructType([
-    T.StructField("user_token", T.StringType()), T.StructField("review_id", T.LongType()),
-    T.StructField("updated_at", T.TimestampNTZType()), T.StructField("credit_risk_rating", T.StringType()),
-    T.StructField("sqrr", T.IntegerType())])
+    run_available(stream_input(spark, data_dir, "payments", max_files_per_trigger),
+                  lambda batch, batch_id: table.merge(batch.select(*names).distinct(), batch_id, combine), out_dir)
+    return table.read(spark)
 
 
-def merge_latest_ratings(old: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_latest_ratings(old: DataFrame, new: DataFrame) -> DataFrame:
     """Latest review(s) per seller of the target rows and new reviews
     together: the greatest non-NULL time wins and ties all stay; a seller
-    with only NULL times keeps one row of NULLs."""
-    rows = old.where(F.col("review_id").isNotNull()).select("user_token", "review_id", "updated_at",
-                                                           "credit_risk_rating")
-    rows = rows.unionByName(batch.select("user_token", "review_id", "updated_at", "credit_risk_rating"))
-    rows = rows.unionByName(old.where(F.col("review_id").isNull()).select(
-        "user_token", "review_id", "updated_at", "credit_risk_rating"))
-    timed = rows.where(F.col("updated_at").isNotNull()).dropDuplicates(["user_token", "review_id"])
+    with only NULL times keeps one row of NULLs. Of a review that comes
+    again, its latest update counts."""
+    names = ["user_token", "review_id", "updated_at", "credit_risk_rating"]
+    rows = old.select(*names, F.lit(0).alias("__new")).unionByName(new.select(*names, F.lit(1).alias("__new")))
+    timed = rows.where(F.col("updated_at").isNotNull()).groupBy("user_token", "review_id").agg(
+        F.max(F.struct("updated_at", "__new", "credit_risk_rating")).alias("__r")).select(
+        "user_token", "review_id", "__r.updated_at", "__r.credit_risk_rating")
     latest = latest_per_key(timed, ["user_token"], "updated_at")
-    untimed = rows.join(timed.select("user_token").distinct(), "user_token", "left_anti").select(
-        "user_token").distinct().select(
-        "user_token", F.lit(None).cast("bigint").alias("review_id"),
-        F.lit(None).cast("timestamp_ntz").alias("updated_at"), F.lit(None).cast("string").alias("credit_risk_rating"))
-    return latest.unionByName(untimed).withColumn("sqrr", rating_ordinal("credit_risk_rating"))
+    untimed = rows.groupBy("user_token").agg(F.max("updated_at").alias("updated_at")).where("updated_at is null")
+    return latest.unionByName(untimed, allowMissingColumns=True).withColumn("sqrr", rating_ordinal("credit_risk_rating"))
 
 
 def latest_ratings(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger=None,
-                   buckets: int = 64) -> DataFrame:
+                   buckets: int = 16) -> DataFrame:
     """Seller-to-latest-rating table maintained by merging review batches."""
-    target = PartitionVersions(os.path.join(out_dir, "table"), _RATING_SCHEMA, _bucket("user_token", buckets))
-    src = stream_input(spark, data_dir, "risk_reviews", max_files_per_trigger)
-    _merge_stream(src, target, merge_latest_ratings, os.path.join(out_dir, "checkpoint"))
-    return target.read(spark)
-
-
-_EXPOSURE_SCHEMA = T.StructType([
-    T.StructField("user_token", T.StringType()), T.StructField("latest_date", T.DateType()),
-    T.StructField("presale_dllr", T.DecimalType(20, 2)), T.StructField("row_cnt", T.LongType())])
+    table = PartitionVersions(
+        os.path.join(out_dir, "table"),
+        "user_token string, review_id long, updated_at timestamp_ntz, credit_risk_rating string, sqrr int",
+        _bucket("user_token", buckets))
+    run_available(stream_input(spark, data_dir, "risk_reviews", max_files_per_trigger),
+                  lambda batch, batch_id: table.merge(batch, batch_id, merge_latest_ratings), out_dir)
+    return table.read(spark)
 
 
-def merge_latest_exposure(old: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_latest_exposure(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per seller: the latest snapshot date, the greatest non-NULL exposure on
-    it and its row count, combining the target row with a batch of snapshots."""
-    new = batch.groupBy("user_token", F.col("cohort_date").alias("latest_date")).agg(
-        F.max("non_delivery_exposure").alias("presale_dllr"), F.count(F.lit(1)).alias("row_cnt"))
-    both = old.unionByName(new)
-    top = latest_per_key(both, ["user_token"], "latest_date")
+    it and its row count, combining the target row with new snapshots."""
+    top = latest_per_key(old.unionByName(new), ["user_token"], "latest_date")
     return top.groupBy("user_token", "latest_date").agg(
         F.max("presale_dllr").alias("presale_dllr"), F.sum("row_cnt").alias("row_cnt"))
 
 
 def latest_exposure(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger=None,
-                    buckets: int = 64) -> DataFrame:
-    """Each seller's most recent exposure snapshot, merged from weekly loads."""
-    target = PartitionVersions(os.path.join(out_dir, "table"), _EXPOSURE_SCHEMA, _bucket("user_token", buckets))
-    src = stream_input(spark, data_dir, "exposure_snapshots", max_files_per_trigger)
-    _merge_stream(src, target, merge_latest_exposure, os.path.join(out_dir, "checkpoint"))
-    return target.read(spark)
-
-
-_DAY_SCHEMA = T.StructType([
-    T.StructField("user_token", T.StringType()), T.StructField("day", T.DateType()),
-    T.StructField("cents", T.LongType()), T.StructField("amounts", T.LongType()),
-    T.StructField("rows", T.LongType())])
-_SUMS_SCHEMA = T.StructType([
-    T.StructField("user_token", T.StringType()), T.StructField("batch", T.StringType()),
-    T.StructField("cents", T.LongType()), T.StructField("amounts", T.LongType()),
-    T.StructField("rows", T.LongType())])
-
-
-def period_sums_incremental(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger=None) -> DataFrame:
-    """Per seller half-year volume sums kept current from batches of daily
-    totals. A batch carries whole days; a day that arrives again replaces its
-    earlier contribution, so a re-sent batch is not added twice.
-
-    Two tables are kept: per (seller, day) totals, partitioned by month, and
-    the per (seller, half-year) sums. Each batch reads only the months and
-    half-years it touches, adds (new day totals - replaced day totals) to the
-    sums, and writes the touched months with the batch's days replaced.
-    """
-    days = PartitionVersions(os.path.join(out_dir, "days"), _DAY_SCHEMA,
-                             F.concat(F.lit("m"), F.date_format("day", "yyyy-MM")))
-    sums = PartitionVersions(os.path.join(out_dir, "sums"), _SUMS_SCHEMA, F.concat(F.lit("h"), F.col("batch")))
-    halves = C.ALL_HALF_YEARS
-    span = C.Period("all", halves[0].start, halves[-1].end)
-    measures = ("cents", "amounts", "rows")
+                    buckets: int = 16) -> DataFrame:
+    """Each seller's most recent exposure snapshot, merged from weekly loads;
+    what a load sends again isn't counted again."""
+    table = PartitionVersions(os.path.join(out_dir, "table"),
+                              "user_token string, latest_date date, presale_dllr decimal(20,2), row_cnt long",
+                              _bucket("user_token", buckets))
+    seen = SeenPieces(os.path.join(out_dir, "pieces"), "cohort_date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rows = batch.where(in_period("payment_trx_recognized_date", span))
-        new_days = rows.groupBy("user_token", F.col("payment_trx_recognized_date").alias("day")).agg(
-            F.sum(F.coalesce("gpv_payment_amount_base_unit_usd", F.lit(0))).alias("cents"),
-            F.count("gpv_payment_amount_base_unit_usd").alias("amounts"), F.count(F.lit(1)).alias("rows"))
-        months = days.parts_of(new_days)
-        if months:
-            s = batch.sparkSession
-            batch_days = new_days.select("day").distinct()
-            old_month = days.read(s, before=batch_id, parts=months)
-            replaced = old_month.join(batch_days, "day", "left_semi")
-            kept = old_month.join(batch_days, "day", "left_anti")
-            neg = [(-F.col(c)).alias(c) for c in measures]
-            delta = new_days.unionByName(replaced.select("user_token", "day", *neg)).groupBy(
-                "user_token", half_year_label("day").alias("batch")).agg(*[F.sum(c).alias(c) for c in measures])
-            old_sums = sums.read(s, before=batch_id, parts=sums.parts_of(delta))
-            new_sums = old_sums.unionByName(delta).groupBy("user_token", "batch").agg(
-                *[F.sum(c).alias(c) for c in measures]).where(F.col("rows") > 0)
-            days.write(kept.unionByName(new_days), batch_id)
-            sums.write(new_sums, batch_id)
-        batch.unpersist()
+        rows = seen.new_rows(batch, batch_id).groupBy("user_token", F.col("cohort_date").alias("latest_date")).agg(
+            F.max("non_delivery_exposure").alias("presale_dllr"), F.count(F.lit(1)).alias("row_cnt"))
+        table.merge(rows, batch_id, merge_latest_exposure)
 
-    src = stream_input(spark, data_dir, "seller_daily", max_files_per_trigger)
-    run_available(src.writeStream.foreachBatch(apply), os.path.join(out_dir, "checkpoint"))
-    cur = sums.read(spark)
-    return cur.select("user_token", "batch",
-                      F.when(F.col("amounts") > 0, to_dollars("cents")).alias("gpv_dllr"),
-                      F.col("rows").alias("day_rows"))
+    run_available(stream_input(spark, data_dir, "exposure_snapshots", max_files_per_trigger), apply, out_dir)
+    return table.read(spark)
 
 
-# ------------------------------------------------------------- runners
+def period_sums_incremental(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger=None,
+                            span: C.Period = ALL_TIME) -> DataFrame:
+    """Per seller half-year volume sums kept current from loads of daily
+    totals. Late rows are added to their half-year; rows that are sent again
+    are recognised as a load or a day that came before, and left out."""
+    keys, counts = ["user_token", "batch"], ["cents", "day_rows"]
+    table = PartitionVersions(os.path.join(out_dir, "sums"), "user_token string, batch string, cents long, day_rows long",
+                              F.col("batch"))
+    day = "payment_trx_recognized_date"
+    seen = SeenPieces(os.path.join(out_dir, "pieces"), day)
 
-def _dir(spark, name, data_dir):
-    return job_dir(spark, name, data_dir)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = seen.new_rows(batch.where(in_period(day, span)), batch_id)
+        sums = rows.groupBy("user_token", half_year_label(day).alias("batch")).agg(
+            F.sum("gpv_payment_amount_base_unit_usd").alias("cents"), F.count(F.lit(1)).alias("day_rows"))
+        table.merge(sums, batch_id, added(keys, counts))
 
+    run_available(stream_input(spark, data_dir, "seller_daily", max_files_per_trigger), apply, out_dir)
+    return table.read(spark).select("user_token", "batch", to_dollars("cents").alias("gpv_dllr"), "day_rows")
+
+
+# ------------------------------------------------------------- runners
 
 def stream_cohort_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_membership(spark, data_dir, _dir(spark, "stream_cohort_membership", data_dir))
+    return cohort_membership(spark, data_dir, job_dir(spark, "stream_cohort_membership", data_dir))
 
 
 def stream_seller_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seller_daily_totals(spark, data_dir, _dir(spark, "stream_seller_daily_totals", data_dir))
+    return seller_daily_totals(spark, data_dir, job_dir(spark, "stream_seller_daily_totals", data_dir))
 
 
 def stream_weekly_rule_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_rule_sellers(spark, data_dir, _dir(spark, "stream_weekly_rule_sellers", data_dir))
+    return weekly_rule_sellers(spark, data_dir, job_dir(spark, "stream_weekly_rule_sellers", data_dir))
 
 
 def stream_chargeback_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chargeback_totals(spark, data_dir, _dir(spark, "stream_chargeback_totals", data_dir))
+    return chargeback_totals(spark, data_dir, job_dir(spark, "stream_chargeback_totals", data_dir))
 
 
 def payments_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payments_table(spark, data_dir, _dir(spark, "payments_ingest", data_dir))
+    return payments_table(spark, data_dir, job_dir(spark, "payments_ingest", data_dir))
 
 
 def latest_rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_ratings(spark, data_dir, _dir(spark, "latest_rating_upsert", data_dir))
+    return latest_ratings(spark, data_dir, job_dir(spark, "latest_rating_upsert", data_dir))
 
 
 def exposure_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_exposure(spark, data_dir, _dir(spark, "exposure_latest_upsert", data_dir))
+    return latest_exposure(spark, data_dir, job_dir(spark, "exposure_latest_upsert", data_dir))
 
 
 def incremental_period_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    return period_sums_incremental(spark, data_dir, _dir(spark, "incremental_period_sums", data_dir))
+    return period_sums_incremental(spark, data_dir, job_dir(spark, "incremental_period_sums", data_dir))

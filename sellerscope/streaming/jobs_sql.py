@@ -1,9 +1,9 @@
 """What each maintained table must equal once all input has arrived, stated
 as plain SQL (DuckDB dialect) over the raw input tables."""
 
-from sellerscope.plans.halfyear_sql import HY_COHORT_SQL
+from sellerscope.plans.analytics_sql import API_HALF_YEARS_SQL
 
-STREAM_COHORT_MEMBERSHIP_SQL = HY_COHORT_SQL
+STREAM_COHORT_MEMBERSHIP_SQL = API_HALF_YEARS_SQL
 
 STREAM_SELLER_DAILY_TOTALS_SQL = """SELECT unit_token, payment_trx_recognized_date,
   sum(amount_base_unit_usd) AS gpv_cents, count(*) AS payment_cnt

@@ -1,15 +1,11 @@
-"""Table layouts that let streams and merges update results idempotently.
-
-Plain Parquet has no MERGE, so two layouts stand in for it:
-
-* :class:`KeyedChangelog` keeps, per micro-batch, the rows a stateful
-  aggregation changed (``__batch=<id>`` folders). The current table is, per
-  key, the row of the latest batch. A replayed batch overwrites its own folder,
-  so a restart never counts twice.
-* :class:`PartitionVersions` keeps a table split into partitions, each
-  rewritten as a new ``__load=<id>`` version when a merge touches it. The
-  current table is the latest version of every partition. A merge reads only
-  the partitions it touches and never overwrites what it reads.
+"""Tables that are kept current by merging one load after the other.
+
+Plain Parquet has no MERGE, so :class:`PartitionVersions` splits a table into
+partitions and writes a new ``__load=<id>`` version of those that a load
+touches. Repeating a load writes the same version again from the same earlier
+ones, so a restart changes nothing. Two small tables of this kind tell new rows
+from those that came before: :class:`SeenIds` for rows with an id and
+:class:`SeenPieces` for rows without one.
 """
 
 from __future__ import annotations
@@ -17,103 +13,130 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sellerscope.session import file_system
+
 _LOAD = "__load"
 _PART = "__part"
-_BATCH = "__batch"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
+#: Column of a load that names the file of each row.
+FILE = "__file"
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
-def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
-
-
-class KeyedChangelog:
-    """Upserts of a streaming aggregation in update mode, stored per batch."""
-
-    def __init__(self, path: str, keys: list[str], schema: T.StructType):
-        self.path, self.keys, self.schema = path, keys, schema
-
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        (df.withColumn(_BATCH, F.lit(int(batch_id)))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(_BATCH).parquet(self.path))
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """Per key, the values written by the latest batch that changed it."""
-        if not path_exists(spark, self.path):
-            return _empty(spark, self.schema)
-        df = spark.read.parquet(self.path)
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        latest = df.groupBy(*self.keys).agg(F.max_by(F.struct(*values), _BATCH).alias("__v"))
-        return latest.select(*self.keys, *[F.col(f"__v.{v}").alias(v) for v in values]).select(
-            *[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+def month_part(day: str) -> Column:
+    return F.concat(F.lit("m"), F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none")))
 
 
 class PartitionVersions:
-    """A table split by a derived string partition; merges write new versions."""
+    """A table split by a derived string partition; merges write new versions.
 
-    def __init__(self, path: str, schema: T.StructType, part_expr):
-        self.path, self.schema, self.part_expr = path, schema, part_expr
+    With ``append`` the versions of a partition add up; otherwise the latest
+    one holds all its rows.
+    """
+
+    def __init__(self, path: str, schema: T.StructType | str, part: Column, append: bool = False):
+        self.path, self.part, self.append = path, part, append
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._written: dict[str, list[int]] = {}  # by this object
 
     def parts_of(self, df: DataFrame) -> list[str]:
         """Partitions a DataFrame touches (a small distinct list)."""
-        return [r[0] for r in df.select(self.part_expr.alias(_PART)).distinct().collect()]
-
-    def _latest_dirs(self, spark: SparkSession, before: int | None, parts) -> list[str]:
-        out = []
-        wanted = None if parts is None else set(parts)
-        for pdir in _children(spark, self.path):
-            if not pdir.startswith(f"{_PART}="):
-                continue
-            part = pdir.split("=", 1)[1]
-            if wanted is not None and part not in wanted:
-                continue
-            loads = []
-            for ldir in _children(spark, os.path.join(self.path, pdir)):
-                m = re.fullmatch(rf"{_LOAD}=(\d+)", ldir)
-                if m and (before is None or int(m.group(1)) < before):
-                    loads.append(int(m.group(1)))
-            if loads:
-                out.append(os.path.join(self.path, pdir, f"{_LOAD}={max(loads)}"))
-        return out
+        return [r[0] for r in df.select(self.part.alias(_PART)).distinct().collect()]
+
+    def _children(self, spark: SparkSession, path: str) -> list[str]:
+        fs, p = file_system(spark, path)
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+    def _dirs(self, spark: SparkSession, before: int | None, parts) -> list[str]:
+        found = []
+        for part in self._children(spark, self.path) if parts is None else [f"{_PART}={p}" for p in parts]:
+            at = os.path.join(self.path, part)
+            loads = [int(m[1]) for d in self._children(spark, at) if (m := re.fullmatch(rf"{_LOAD}=(\d+)", d))]
+            loads = sorted(x for x in loads if before is None or x < before)
+            found += [os.path.join(at, f"{_LOAD}={x}") for x in (loads if self.append else loads[-1:])]
+        return found
 
     def read(self, spark: SparkSession, before: int | None = None, parts=None) -> DataFrame:
-        """The latest version of every partition (optionally only versions
-        older than ``before``, and only the given partitions)."""
-        dirs = self._latest_dirs(spark, before, parts)
-        if not dirs:
-            return _empty(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*dirs)
+        """The current rows, or those before load ``before``, of all or the given partitions."""
+        dirs = self._dirs(spark, before, parts)
+        return spark.read.schema(self.schema).parquet(*dirs) if dirs else spark.createDataFrame([], self.schema)
 
     def write(self, df: DataFrame, load: int) -> None:
-        """Write ``df`` as version ``load`` of each partition it touches."""
-        (df.select(*[F.col(f.name) for f in self.schema.fields])
-           .withColumn(_PART, self.part_expr).withColumn(_LOAD, F.lit(int(load)))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(_PART, _LOAD).parquet(self.path))
+        """Write ``df`` as version ``load`` of each partition it touches, in few files."""
+        rows = df.select(*self.schema.names).withColumn(_PART, self.part).withColumn(_LOAD, F.lit(int(load)))
+        (rows.hint("rebalance", _PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(_PART, _LOAD).parquet(self.path))
+
+    def drop_superseded(self, spark: SparkSession, parts: list[str], load: int) -> None:
+        """Remove versions that this object wrote and that are older than the
+        one before ``load``, which a repetition of ``load`` would need."""
+        for part in [] if self.append else parts:
+            loads = self._written.setdefault(part, [])
+            loads.append(load)
+            while len(loads) > 2:
+                fs, p = file_system(spark, os.path.join(self.path, f"{_PART}={part}", f"{_LOAD}={loads.pop(0)}"))
+                fs.delete(p, True)
+
+    def merge(self, new: DataFrame, load: int, combine) -> None:
+        """Replace the partitions that ``new`` touches by ``combine(old rows, new)``."""
+        if parts := self.parts_of(new):
+            spark = new.sparkSession
+            self.write(combine(self.read(spark, load, parts), new), load)
+            self.drop_superseded(spark, parts, load)
+
+
+class SeenIds:
+    """Ids of earlier loads, stored by month, so that a load reads only the months it touches."""
+
+    def __init__(self, path: str, key: str, day: str):
+        self.key, self.day = key, day
+        self.table = PartitionVersions(path, f"{key} long, {day} date", month_part(day), append=True)
+
+    def new_rows(self, rows: DataFrame, load: int) -> DataFrame:
+        """Rows of ``rows`` with ids that no earlier load brought. Rows with one id must be copies; one of them stays."""
+        seen = self.table.read(rows.sparkSession, load, self.table.parts_of(rows))
+        new = rows.distinct().join(seen.select(self.key), self.key, "left_anti").persist()
+        self.table.write(new, load)
+        return new
+
+
+class SeenPieces:
+    """Tells rows that are sent again from new ones where rows have no id.
+
+    A piece is what one file holds of one day, known by its row count and the sum
+    of its row hashes. It was sent before if an earlier piece of that day, or all
+    of them together, have the same. A piece of one or two rows can equal another
+    by chance, so it counts as sent before only if its whole file does.
+    """
+
+    CHANCE_ROWS = 2
+
+    def __init__(self, path: str, day: str):
+        self.day = day
+        self.table = PartitionVersions(path, "day date, n long, hashes decimal(38,0)", month_part("day"), append=True)
+
+    def new_rows(self, rows: DataFrame, load: int) -> DataFrame:
+        """Rows of ``rows`` (with the column ``FILE``) without the pieces that were sent before."""
+        columns = [c for c in rows.columns if c != FILE]
+        row_hash = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(20,0)")
+        pieces = rows.groupBy(FILE, F.col(self.day).alias("day")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("hashes")).persist()
+        old = self.table.read(rows.sparkSession, load, self.table.parts_of(pieces))
+        totals = old.groupBy("day").agg(F.sum("n").alias("n"), F.sum("hashes").cast("decimal(38,0)").alias("hashes"))
+        known = old.unionByName(totals).distinct().withColumn("known", F.lit(True))
+        same = ["day", "n", "hashes"]
+        copy = F.row_number().over(Window.partitionBy(*same).orderBy(FILE)) > 1
+        marked = pieces.withColumn("copy", copy).join(known, same, "left").withColumn(
+            "again", F.col("copy") | F.coalesce("known", F.lit(False)))
+        files = marked.groupBy(FILE).agg(F.min("again").alias("whole"))
+        sent = marked.join(files, FILE).where(F.col("again") & (F.col("whole") | (F.col("n") > self.CHANCE_ROWS)))
+        sent = sent.select(FILE, F.col("day").alias(self.day)).persist()
+        self.table.write(pieces.join(sent.withColumnRenamed(self.day, "day"), [FILE, "day"], "left_anti"), load)
+        return rows.join(sent, [FILE, self.day], "left_anti").select(*columns)

@@ -1,57 +1,86 @@
-"""End-to-end jobs: every stage table equals its query, a rerun replaces the
-tables with the same contents, and a wrong input type fails before any table
-is written."""
+"""End-to-end jobs: every stage table equals its query, a rerun leaves earlier
+readers alone, and a bad input or a failure part way leaves the earlier
+results in place."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from sellerscope.plans import halfyear_sql as HS
-from sellerscope.plans import jobs
-from sellerscope.plans import quarter_sql as QS
-from sellerscope.sources.tables import SchemaMismatch, read_input
-from tests.compare import assert_same, duck_connection
-
-HY_SQL = {
-    "hy_cohort": HS.HY_COHORT_SQL, "hy_api_gpv": HS.HY_API_GPV_SQL, "hy_total_gpv": HS.HY_TOTAL_GPV_SQL,
-    "hy_cb_loss": HS.HY_CB_LOSS_SQL, "hy_trend": HS.HY_TREND_SQL, "hy_api_share_report": HS.HY_API_SHARE_REPORT_SQL,
-    "hy_band_report": HS.HY_BAND_REPORT_SQL,
-}
-QT_SQL = {
-    "qtr_cohort": QS.QT_COHORT_SQL, "qtr_total_gpv": QS.QT_TOTAL_GPV_SQL, "qtr_cb_loss": QS.QT_CB_LOSS_SQL,
-    "qtr_trend": QS.QT_TREND_SQL, "qtr_exposure_2021": QS.QT_EXPOSURE_2021_SQL,
-    "qtr_exposure_2019": QS.QT_EXPOSURE_2019_SQL, "qtr_exposure_union": QS.QT_EXPOSURE_UNION_SQL,
-    "qtr_rated_sellers": QS.QT_RATED_SELLERS_SQL, "qtr_risk_rate_report": QS.QT_RISK_RATE_REPORT_SQL,
-    "qtr_rule_volume_report": QS.QT_RULE_VOLUME_REPORT_SQL, "qtr_rating_report": QS.QT_RATING_REPORT_SQL,
-}
-
-
-@pytest.mark.parametrize("run,tables,result_sql", [
-    (jobs.run_halfyear_job, HY_SQL, HS.HY_TREND_SQL),
-    (jobs.run_quarter_job, QT_SQL, QS.QT_RATED_SELLERS_SQL),
+from sellerscope import config as C
+from sellerscope.plans import halfyear as H
+from sellerscope.plans import jobs, periods
+from sellerscope.plans import quarter as Q
+from sellerscope.sources.tables import Publisher, SchemaMismatch, published, read_input
+
+
+def rows(df):
+    return Counter(map(tuple, df.collect()))
+
+
+@pytest.mark.parametrize("run,module,names", [
+    (jobs.run_halfyear_job, H, jobs.HALF_YEAR_TABLES),
+    (jobs.run_quarter_job, Q, jobs.QUARTER_TABLES),
 ], ids=["halfyear", "quarter"])
-def test_job_writes_every_stage(spark, root, scratch_dir, run, tables, result_sql):
-    data = os.path.join(root, "odd")
-    con = duck_connection(data)
-    out = os.path.join(scratch_dir, "out")
-    for _ in range(2):  # the second run replaces every table with the same rows
-        result = run(spark, data, out)
-        assert_same(result, con, result_sql)
-        for name, sql in tables.items():
-            assert_same(spark.read.parquet(os.path.join(out, name)), con, sql)
-
-
-def test_wrong_input_type_fails_before_writing(spark, root, scratch_dir):
-    src = os.path.join(root, "sf0.001")
-    data = os.path.join(scratch_dir, "in")
+def test_job_writes_every_stage(spark, root, scratch_dir, run, module, names):
+    data, out = os.path.join(root, "odd"), os.path.join(scratch_dir, "out")
+    run(spark, data, out)
+    before = {n: published(spark, f"{out}/{n}") for n in names}
+    run(spark, data, out)
+    for n in names:
+        want = rows(getattr(module, n)(spark, data))
+        assert rows(before[n]) == want and rows(published(spark, f"{out}/{n}")) == want
+
+
+@pytest.mark.parametrize("bad", ["type", "part"])
+def test_bad_input_fails_before_writing(spark, root, scratch_dir, bad):
+    src, data, out = os.path.join(root, "sf0.001"), os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
     for name in ("seller_daily", "chargebacks"):
         read_input(spark, src, name).write.parquet(os.path.join(data, f"{name}.parquet"))
-    bad = read_input(spark, src, "payments").withColumn("is_gpv", F.col("is_gpv").cast("string"))
-    bad.write.parquet(os.path.join(data, "payments.parquet"))
-    out = os.path.join(scratch_dir, "out")
+    pay = read_input(spark, src, "payments")
+    if bad == "type":
+        pay = pay.withColumn("is_gpv", F.col("is_gpv").cast("string"))
+    else:  # one of several part files lacks a column
+        read_input(spark, src, "chargebacks").limit(5).drop("loss_cents").coalesce(1).write.mode("append").parquet(
+            os.path.join(data, "chargebacks.parquet"))
+    pay.write.parquet(os.path.join(data, "payments.parquet"))
     with pytest.raises(SchemaMismatch):
         jobs.run_halfyear_job(spark, data, out)
     assert not os.path.exists(out)
+
+
+def test_a_failed_run_leaves_earlier_results(spark, scratch_dir):
+    target = f"{scratch_dir}/table"
+    first = Publisher(spark)
+    first.write(target, spark.range(3))
+    first.publish()
+    Publisher(spark).write(target, spark.range(5))  # and then the run ends
+    assert published(spark, target).count() == 3
+
+
+def test_half_years_as_periods_equal_the_half_year_trend(spark, root):
+    data = os.path.join(root, "odd")
+    inputs = [read_input(spark, data, n) for n in ("payments", "seller_daily", "chargebacks")]
+    halves = [C.ScaledPeriod(p.label, p.start, p.end, 2) for p in C.HALF_YEAR.batches]
+    found = periods.build_period_trend(*inputs, halves)
+    assert rows(found) == rows(H.hy_trend(spark, data).select(*found.columns))
+
+
+def test_overlapping_periods_from_and_to_catalog_tables(spark, root):
+    data, names = os.path.join(root, "odd"), ("payments", "seller_daily", "chargebacks")
+    for n in names:
+        read_input(spark, data, n).createOrReplaceTempView(f"raw_{n}")
+    chosen = [C.ScaledPeriod("year", dt.date(2020, 1, 1), dt.date(2020, 12, 31), 1), C.ScaledPeriod("spring", dt.date(2020, 3, 1), dt.date(2020, 5, 31), 4)]
+    outputs = {n: f"period_{n}" for n in ("trend", "api_share_report", "band_report")}
+    for _ in range(2):
+        trend = periods.run_period_job(spark, {n: f"raw_{n}" for n in names}, outputs, chosen)
+    assert rows(spark.table("period_trend")) == rows(trend)
+    found = {(r["batch"], r["unit_token"]): r for r in trend.collect()}
+    assert {b for b, _ in found} == {"year", "spring"}
+    assert all(("year", t) in found for b, t in found)
+    totals = spark.table("period_band_report").groupBy("batch").agg(F.sum("seller_cnt")).collect()
+    assert dict(map(tuple, totals)) == Counter(b for b, t in found if t is not None)

@@ -255,8 +255,7 @@ def test_rated_2021_sellers_keeps_their_2019_rows(spark):
     trend = Q.build_qtr_trend(qc, Q.build_qtr_total_gpv(e["seller_daily"], qc),
                               Q.build_qtr_cb_loss(e["chargebacks"], qc))
     union = Q.build_qtr_exposure_union(trend, e["exposure_snapshots"])
-    rated = Q.build_qtr_rated_sellers(union, e["risk_reviews"])
-    got = sorted((r[0], r[2]) for r in rows(Q.build_qtr_rated_2021_sellers(rated, union)))
+    got = sorted((r[0], r[2]) for r in rows(Q.build_qtr_rated_2021_sellers(union, e["risk_reviews"])))
     assert got == [("X", "2019Q1"), ("X", "2021Q1")]
 
 

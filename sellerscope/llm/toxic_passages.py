@@ -8,6 +8,7 @@ length, by the extreme-value law of such maxima, decides how toxic a text is.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from sellerscope.llm.words import shingle_sets
 
 _words = re.compile(r"[^\W\d_]+").findall
 #: Distinct words whose log-odds a task remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 #: Dirichlet prior: documents of either kind in which every token counts as seen beforehand.
 PRIOR_DOCUMENTS = 0.5
 #: Standard errors by which a token's log-odds must exceed 0, and the least log-odds, for it to count.
@@ -143,10 +144,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max
     texts, y = training_sample(docs, labels, "toxic", max_rows, max_chars)
     kept = different(texts)
     texts, y = [texts[i] for i in kept], y[kept]
-    counts = Counter(), Counter()
+    toxic, other = Counter(), Counter()
     for text, label in zip(texts, y, strict=True):
-        counts[int(label)].update({t for w in set(_words(text.lower())) for t in tokens_of(w)})
-    scorer = PassageScorer(token_log_odds(counts[1], counts[0], int(y.sum()), int((y == 0).sum())))
+        if label:
+            toxic.update({t for w in set(_words(text.lower())) for t in tokens_of(w)})
+    for text, label in zip(texts, y, strict=True):
+        if not label:  # only tokens of toxic documents can count
+            other.update({t for w in set(_words(text.lower())) for t in tokens_of(w) if t in toxic})
+    scorer = PassageScorer(token_log_odds(toxic, other, int(y.sum()), int((y == 0).sum())))
     scorer.set_scale([t for t, label in zip(texts, y, strict=True) if label == 0])
     found = np.array([scorer.evidence(*scorer.passages(t)) for t in texts])
     scorer.weights = logistic_fit(found[:, None], y, ridge=0.01)
@@ -163,13 +168,16 @@ def toxicity_scores(docs: DataFrame, scorer: PassageScorer) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("score", pa.float64()), ("first_word", pa.int32()), ("last_word", pa.int32())]))
+        gc.collect()  # the words that the task before remembered
         for batch in batches:
-            scores, passages = [], []
-            for text in batch.column("text").to_pylist():
-                n, found = scorer.passages(text)
-                scores.append(scorer.score(n, found))
-                passages.append([dict(zip(("score", "first_word", "last_word"), p, strict=True)) for p in scorer.significant(n, found)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(passages, kind)], ["doc_id", "score", "passages"])
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                scores, passages = [], []
+                for text in part.column("text").to_pylist():
+                    n, found = scorer.passages(text)
+                    scores.append(scorer.score(n, found))
+                    passages.append([dict(zip(("score", "first_word", "last_word"), p, strict=True)) for p in scorer.significant(n, found)])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores), pa.array(passages, kind)], ["doc_id", "score", "passages"])
 
     kinds = "doc_id long, score double, passages array<struct<score double, first_word int, last_word int>>"
     return docs.select("doc_id", "text").mapInArrow(run, kinds)

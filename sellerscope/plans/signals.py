@@ -4,8 +4,8 @@ Two jobs live here:
 
 * weekly chargeback and rule-flag anomaly scores, each seller-week compared
   with the mean and spread of that seller's earlier weeks;
-* a next-quarter volume forecast for every API seller, a least-squares trend
-  over its recent quarters, with the size band it implies.
+* a next-quarter volume forecast for every API seller, a mean of its quarters
+  in which older ones fade, with the size band it implies.
 
 Both first aggregate the raw rows to one row per (seller, week) or (seller,
 quarter). Spark's partial aggregation collapses a hot seller's rows on the
@@ -31,8 +31,8 @@ ANOMALY_SCORE = 3.0
 # Smallest spread used for a weekly count, so a seller with a flat history of
 # zeros is not given an infinite score for its first single event.
 MIN_COUNT_SPREAD = 1.0
-# Quarters of history the volume trend is fitted on.
-FORECAST_HISTORY_QUARTERS = 8
+# Weight of a quarter in the volume forecast, as a share of that of the quarter after it.
+FADING = 0.3
 
 
 def _week_counts(chargebacks: DataFrame, rule_results: DataFrame, seller_daily: DataFrame) -> DataFrame:
@@ -145,60 +145,36 @@ def last_complete_quarter(seller_daily: DataFrame) -> int | None:
 
 
 def build_gpv_forecast_next_quarter(payments: DataFrame, seller_daily: DataFrame,
-                                    last_quarter: int | None = None,
-                                    history_quarters: int = FORECAST_HISTORY_QUARTERS) -> DataFrame:
-    """Next-quarter volume forecast per API seller from its quarterly totals.
-
-    API sellers are those with a qualifying API payment. Their daily volume is
-    summed per calendar quarter; the trend is an ordinary least-squares line
-    through the quarters from the seller's first quarter with volume (but no
-    more than ``history_quarters`` back) to ``last_quarter``, the last one the
-    data covers completely, quiet quarters as zero. The line is extended one
-    quarter and floored at zero. Bands use the annualized quarterly volume.
+                                    last_quarter: int | None = None, fading: float = FADING) -> DataFrame:
+    """Next-quarter volume forecast for every API seller, from its quarterly totals.
+
+    API sellers are those with a qualifying API payment. The forecast is the
+    mean of all quarters from the seller's first one with daily rows to
+    ``last_quarter``, the last one the data covers completely; each quarter
+    weighs ``fading`` times the one after it, and quiet quarters count as zero.
+    Sellers without such history have NULL measures. Bands use the annualized
+    quarterly volume.
     """
     if last_quarter is None:
         last_quarter = last_complete_quarter(seller_daily)
-    sellers = qualifying_payments(payments).select(F.col("unit_token").alias("user_token")).distinct()
-    q = _quarter_index("payment_trx_recognized_date")
-    per_q = (seller_daily.where(F.col("user_token").isNotNull())
-             .groupBy("user_token", q.alias("qi"))
-             .agg(F.sum("gpv_payment_amount_base_unit_usd").alias("cents")))
-    per_q = per_q.join(sellers, "user_token", "left_semi")
-
-    L = F.lit(last_quarter if last_quarter is not None else -1)
-    lo = L - F.lit(history_quarters - 1)
-    t = (F.col("qi") - L).cast("double")
-    y = F.coalesce(F.col("cents").cast("double") / F.lit(100.0), F.lit(0.0))
-    in_fit = (F.col("qi") <= L) & (F.col("qi") >= lo)
-    fit = per_q.groupBy("user_token").agg(
-        F.min("qi").alias("first_qi"),
-        F.sum(F.when(in_fit, y)).alias("sy"),
-        F.sum(F.when(in_fit, t * y)).alias("sty"),
-        F.sum(F.when(F.col("qi") == L, y)).alias("y_last"))
-    first = F.greatest(F.col("first_qi"), lo)
-    m = (L - first).cast("double")
-    n = m + F.lit(1.0)
-    st = -m * (m + 1) / 2
-    stt = m * (m + 1) * (2 * m + 1) / 6
-    sy = F.coalesce(F.col("sy"), F.lit(0.0))
-    sty = F.coalesce(F.col("sty"), F.lit(0.0))
-    den = n * stt - st * st
-    slope = F.when(den > 0, (n * sty - st * sy) / den).otherwise(F.lit(0.0))
-    intercept = (sy - slope * st) / n
-    forecast = F.greatest(intercept + slope, F.lit(0.0))
-    out = fit.where(F.col("first_qi") <= L).select(
-        "user_token",
-        _quarter_text(L).alias("last_quarter"),
-        _quarter_text(L + 1).alias("forecast_quarter"),
-        n.cast("int").alias("history_quarters"),
-        F.round(F.coalesce(F.col("y_last"), F.lit(0.0)), 2).alias("last_quarter_gpv_dllr"),
-        F.round(sy / n, 2).alias("mean_quarter_gpv_dllr"),
-        F.round(slope, 2).alias("trend_dllr_per_quarter"),
-        F.round(forecast, 2).alias("forecast_gpv_dllr"),
-    )
-    band = annualized_band("last_quarter_gpv_dllr", 4)
-    next_band = annualized_band("forecast_gpv_dllr", 4)
-    return out.withColumn("current_band", band).withColumn("forecast_band", next_band).withColumn(
+    sellers = qualifying_payments(payments).where(F.col("unit_token").isNotNull()).select(
+        F.col("unit_token").alias("user_token")).distinct()
+    L = F.lit(-1 if last_quarter is None else last_quarter)
+    qi = _quarter_index("payment_trx_recognized_date")
+    per_q = seller_daily.groupBy("user_token", qi.alias("qi")).agg(
+        (F.coalesce(F.sum("gpv_payment_amount_base_unit_usd"), F.lit(0)) / 100).alias("y")).where(F.col("qi") <= L)
+    sums = per_q.groupBy("user_token").agg(
+        (L - F.min("qi") + 1).alias("n"), F.sum(F.when(F.col("qi") == L, F.col("y")).otherwise(0.0)).alias("last"),
+        F.sum(F.col("y") * F.pow(F.lit(fading), L - F.col("qi"))).alias("weighted"))
+    weights = (1 - F.pow(F.lit(fading), "n")) / (1 - fading)
+    out = sellers.join(sums, "user_token", "left").select(
+        "user_token", _quarter_text(L).alias("last_quarter"), _quarter_text(L + 1).alias("forecast_quarter"),
+        F.coalesce("n", F.lit(0)).cast("int").alias("history_quarters"),
+        F.round("last", 2).alias("last_quarter_gpv_dllr"),
+        F.round(F.col("weighted") / weights, 2).alias("forecast_gpv_dllr"))
+    return out.withColumns({
+        "current_band": annualized_band("last_quarter_gpv_dllr", 4),
+        "forecast_band": annualized_band("forecast_gpv_dllr", 4)}).withColumn(
         "band_move", F.signum(_band_rank("forecast_band") - _band_rank("current_band")).cast("int"))
 
 

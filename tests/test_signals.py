@@ -109,57 +109,18 @@ def test_anomaly_scores_on_built_rows(spark):
     assert rows[dt.date(2020, 1, 6)]["anomaly_score"] is None
 
 
-def _qi(d) -> int:
-    d = pd.Timestamp(d)
-    return d.year * 4 + (d.month - 1) // 3
-
-
-def _brute_forecast(payments: pd.DataFrame, daily: pd.DataFrame, last: int, span: int) -> dict:
-    q = payments
-    ok = ((q["currency_code"] == "USD") & (q["is_gpv"] == 1)
-          & q["product_name"].fillna("").str.contains("API", regex=False)
-          & (q["payment_trx_recognized_date"] >= dt.date(2019, 1, 1))
-          & (q["payment_trx_recognized_date"] <= dt.date(2021, 6, 30)))
-    sellers = set(q.loc[ok, "unit_token"].dropna())
-    totals: dict[str, dict[int, float]] = {}
-    for token, d, cents in zip(daily["user_token"], daily["payment_trx_recognized_date"],
-                               daily["gpv_payment_amount_base_unit_usd"]):
-        if token in sellers:
-            per = totals.setdefault(token, {})
-            per[_qi(d)] = per.get(_qi(d), 0.0) + (0.0 if pd.isna(cents) else cents / 100.0)
-    out = {}
-    for token, per in totals.items():
-        first = max(min(per), last - span + 1)
-        if first > last:
-            continue
-        xs = list(range(first, last + 1))
-        ys = [per.get(x, 0.0) for x in xs]
-        if len(xs) == 1:
-            fc = ys[0]
-        else:
-            slope, icpt = np.polyfit(np.array(xs, float) - last, ys, 1)
-            fc = icpt + slope
-        out[token] = (len(xs), ys[-1], max(fc, 0.0))
-    return out
-
-
-def test_forecast_matches_least_squares(spark, data_dir):
-    last = S.last_complete_quarter(read_input(spark, data_dir, "seller_daily"))
-    got = S.gpv_forecast_next_quarter(spark, data_dir).collect()
-    pay = read_input(spark, data_dir, "payments").toPandas()
-    daily = read_input(spark, data_dir, "seller_daily").toPandas()
-    want = _brute_forecast(pay, daily, last, S.FORECAST_HISTORY_QUARTERS)
-    assert {r["user_token"] for r in got} == set(want)
-    for r in got:
-        n, y_last, fc = want[r["user_token"]]
-        assert r["history_quarters"] == n
-        assert math.isclose(r["last_quarter_gpv_dllr"], round(y_last, 2), abs_tol=0.011)
-        assert math.isclose(r["forecast_gpv_dllr"], fc, rel_tol=1e-6, abs_tol=0.011)
+def test_forecast_beats_repeating_the_last_quarter(spark, root):
+    data = os.path.join(root, "sf0.1")
+    pay, daily = read_input(spark, data, "payments"), read_input(spark, data, "seller_daily")
+    last = S.last_complete_quarter(daily)
+    truth = {r["user_token"]: r["last_quarter_gpv_dllr"] for r in S.build_gpv_forecast_next_quarter(pay, daily, last).collect()}
+    rows = S.build_gpv_forecast_next_quarter(pay, daily, last - 1).where("history_quarters > 0").collect()
+    error = lambda column: sum(abs(r[column] - (truth[r["user_token"]] or 0)) for r in rows)
+    assert error("forecast_gpv_dllr") < 0.97 * error("last_quarter_gpv_dllr")
 
 
 def test_forecast_on_built_rows(spark):
-    # Made-up daily volume: a seller growing by 100 dollars a quarter, with a
-    # quiet quarter in between, and one seller that is not an API seller.
+    # Made-up daily volume of a seller with a quiet quarter, of one that isn't an API seller, and an API seller without any.
     rows = [("a", dt.date(2020, 2, 1), 10000), ("a", dt.date(2020, 5, 1), 20000),
             ("a", dt.date(2020, 11, 1), 40000), ("a", dt.date(2020, 12, 31), None),
             ("b", dt.date(2020, 2, 1), 99999)]
@@ -167,13 +128,11 @@ def test_forecast_on_built_rows(spark):
                                   "user_token string, payment_trx_recognized_date date, "
                                   "gpv_payment_amount_base_unit_usd long, gpv_payment_cnt long")
     pay = spark.createDataFrame(
-        [(1, "a", dt.datetime(2020, 2, 1), dt.date(2020, 2, 1), "USD", 1, "Payments API", 100)],
+        [(i, t, dt.datetime(2020, 2, 1), dt.date(2020, 2, 1), "USD", 1, "Payments API", 100) for i, t in enumerate("ac")],
         "payment_id long, unit_token string, payment_created_at timestamp_ntz, payment_trx_recognized_date date, "
         "currency_code string, is_gpv int, product_name string, amount_base_unit_usd long")
-    out = S.build_gpv_forecast_next_quarter(pay, daily).collect()
-    assert len(out) == 1
-    r = out[0]
-    assert (r["last_quarter"], r["forecast_quarter"], r["history_quarters"]) == ("2020Q4", "2021Q1", 4)
-    slope, icpt = np.polyfit([-3, -2, -1, 0], [100, 200, 0, 400], 1)
-    assert math.isclose(r["forecast_gpv_dllr"], round(icpt + slope, 2), abs_tol=1e-9)
-    assert r["current_band"] == "0.<100k"
+    a, c = S.build_gpv_forecast_next_quarter(pay, daily).orderBy("user_token").collect()
+    assert (a["last_quarter"], a["forecast_quarter"], a["history_quarters"]) == ("2020Q4", "2021Q1", 4)
+    assert a["forecast_gpv_dllr"] == round((400 + 0.09 * 200 + 0.027 * 100) / (1 + 0.3 + 0.09 + 0.027), 2)
+    assert a["current_band"] == "0.<100k"
+    assert (c["history_quarters"], c["forecast_gpv_dllr"], c["forecast_band"]) == (0, None, None)

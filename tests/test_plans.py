@@ -14,7 +14,9 @@ import re
 
 import pytest
 
+from sellerscope.plans import analytics as A
 from sellerscope.plans import halfyear as H
+from sellerscope.plans import quality as QL
 from sellerscope.plans import quarter as Q
 
 CORE = {
@@ -121,3 +123,20 @@ def test_every_scan_prunes_columns(spark, data_dir):
         for s in scans(plan_text(fn(spark, data_dir))):
             unused = wide.get(s["table"], set())
             assert not unused & set(s["columns"]), f"{name} reads {unused & set(s['columns'])} of {s['table']}"
+
+
+@pytest.mark.parametrize("fn", [A.cohort_retention, A.seller_monthly_volume, A.quarterly_trend_all_quarters, Q.qtr_rated_2021_sellers])
+def test_payments_are_read_once(spark, data_dir, fn):
+    assert [s["table"] for s in scans(plan_text(fn(spark, data_dir)))].count("payments") == 1
+
+
+@pytest.mark.parametrize("fn", [QL.chargebacks_with_payment, QL.seller_daily_reconciliation, A.chargeback_rate_by_product,
+                                A.recognition_lag_profile])
+def test_copies_are_dropped_by_hashing(spark, data_dir, fn):
+    assert "SortAggregate" not in plan_text(fn(spark, data_dir))
+
+
+@pytest.mark.parametrize("fn", [A.loss_by_reason, A.top_chargeback_sellers])
+def test_dispute_dates_reach_the_scan(spark, data_dir, fn):
+    for s in scans(plan_text(fn(spark, data_dir))):
+        assert "GreaterThanOrEqual(payment_created_at" in s["pushed"] and "LessThan(payment_created_at" in s["pushed"]

@@ -55,7 +55,7 @@ def rows_where(docs: DataFrame, keeps: Callable[[list[str | None]], np.ndarray])
     """The rows of ``docs`` with all their columns for whose text ``keeps`` gives true."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gc.collect()  # what the judge of the task before remembered
+        gc.collect()  # what the scorer of the task before remembered
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)

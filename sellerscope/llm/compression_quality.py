@@ -9,7 +9,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from sellerscope.llm.labelled import logistic_fit, rows_where, sigmoid, training_sample
+from sellerscope.llm.labelled import robust_fit, rows_where, sigmoid, training_sample
 
 #: Bytes of labelled text in each dictionary.
 DICTIONARY_BYTES = 600_000
@@ -22,14 +22,15 @@ class CompressionScorer:
     """Two zstandard dictionaries and the weights that turn size differences into a probability."""
 
     def __init__(self, good: bytes, bad: bytes):
-        self.dictionaries, self.weights, self._compressors = (good, bad), np.zeros(5), None
+        self.dictionaries, self.weights, self._compressors = (good, bad), np.zeros(7), None
 
     def features(self, texts: list[str | None]) -> np.ndarray:
-        """Four numbers per text, 0 for empty ones.
+        """Six numbers per text, 0 for empty ones.
 
         The difference of its sizes with the bad and the good dictionary as a share
-        of their sum; how short it is; its size with the good dictionary as a share
-        of its length; and that share up to a quarter, below which text repeats itself.
+        of their sum; how short it is; then its size as a share of its length, and that
+        share up to a quarter, below which text repeats itself, both with the good
+        dictionary and without any. The last tell repetition from text that the dictionary holds.
         """
         if self._compressors is None:
             self._compressors = []
@@ -38,14 +39,15 @@ class CompressionScorer:
                 d.precompute_compress(level=LEVEL)
                 options = {"write_checksum": False, "write_content_size": False, "write_dict_id": False}
                 self._compressors.append(zstandard.ZstdCompressor(dict_data=d, **options).compress)
-        good, bad = self._compressors
-        found = np.zeros((len(texts), 4))
+            self._compressors.append(zstandard.ZstdCompressor(level=LEVEL, **options).compress)
+        found = np.zeros((len(texts), 6))
         for i, text in enumerate(texts):
             data = (text or "").encode()
             if data:
                 parts = [data[at : at + PART_BYTES] for at in range(0, len(data), PART_BYTES)]
-                g, b = sum(len(good(p)) for p in parts), sum(len(bad(p)) for p in parts)
-                found[i] = 100 * (b - g) / (b + g), 1 / (1 + len(data) / 100), g / len(data), min(10 * g / len(data), 2.5)
+                good, bad, alone = (sum(len(compress(p)) for p in parts) for compress in self._compressors)
+                shares = good / len(data), alone / len(data)
+                found[i] = 100 * (bad - good) / (bad + good), 1 / (1 + len(data) / 100), *shares, *(min(10 * s, 2.5) for s in shares)
         return found
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
@@ -71,7 +73,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_ch
     order = np.argsort(y, kind="stable")  # alternate within each class
     first, second = order[::2], order[1::2]
     scorer = CompressionScorer(*(_dictionary([texts[i] for i in first if y[i] == v]) for v in (1, 0)))
-    scorer.weights = logistic_fit(scorer.features([texts[i] for i in second]), y[second], ridge=0.01)
+    scorer.weights = robust_fit(scorer.features([texts[i] for i in second]), y[second], ridge=0.01)
     return scorer
 
 

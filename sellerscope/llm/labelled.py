@@ -10,6 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A label with a smaller chance than this under a first fit is taken for a mistake.
+DOUBTFUL = 0.01
+
 
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_chars: int) -> tuple[list[str], np.ndarray]:
     """Up to ``max_rows`` texts of ``docs`` with their 0/1 ``label``, chosen by a hash of doc_id.
@@ -47,6 +50,16 @@ def logistic_fit(features: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.
     return w
 
 
+def robust_fit(features: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """A logistic fit that leaves out the labels which a first fit finds less likely than ``DOUBTFUL``.
+
+    A few wrong labels at the far ends would otherwise flatten the curve and move its middle.
+    """
+    w = logistic_fit(features, y, ridge)
+    likely = np.abs(y - sigmoid(features @ w[:-1] + w[-1])) < 1 - DOUBTFUL
+    return logistic_fit(features[likely], y[likely], ridge)
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sellerscope.llm.labelled import logistic_fit, rows_where, sigmoid, training_sample
+from sellerscope.llm.labelled import robust_fit, rows_where, sigmoid, training_sample
 from sellerscope.llm.words import shingle_sets
 
 _words = re.compile(r"[^\W\d_]+").findall
@@ -154,7 +154,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max
     scorer = PassageScorer(token_log_odds(toxic, other, int(y.sum()), int((y == 0).sum())))
     scorer.set_scale([t for t, label in zip(texts, y, strict=True) if label == 0])
     found = np.array([scorer.evidence(*scorer.passages(t)) for t in texts])
-    scorer.weights = logistic_fit(found[:, None], y, ridge=0.01)
+    scorer.weights = robust_fit(found[:, None], y, ridge=0.01)
     scorer.known = {}
     return scorer
 

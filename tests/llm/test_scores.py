@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sellerscope.llm import compression_quality, queries, toxic_passages, word_prediction
+from sellerscope.llm import compression_quality, labelled, queries, toxic_passages, word_prediction
 from tests.llm.test_tokens import assert_gapless
 
 
@@ -44,6 +44,15 @@ def test_scores_without_labels_or_with_one_kind_only(spark, odd_documents, no_do
         assert score(no_documents, scorer).count() == 0
 
 
+def test_a_few_wrong_labels_do_not_move_the_boundary():
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(0, 1, 900), rng.normal(12, 1, 100)])
+    y = np.repeat([0.0, 1.0], [900, 100])
+    y[:8] = 1  # wrong labels, made up for the test
+    weights = labelled.robust_fit(x[:, None], y, ridge=0.01)
+    assert 4 < -weights[1] / weights[0] < 9
+
+
 def segments_by_definition(values: list[float], start: int = 0) -> set[tuple[int, int]]:
     """The run with the highest sum, then the same for what lies left and right of it."""
     best = max(((sum(values[i : j + 1]), -(j - i), i, j) for i in range(len(values)) for j in range(i, len(values))), default=(0,))

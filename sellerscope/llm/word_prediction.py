@@ -3,6 +3,10 @@
 The network predicts the class of a word from the classes of the two words
 before and after it. With the share of the word in its class, this gives the
 conditional probability of every word; their summed logarithms score a text.
+
+Every distinct word has its own row in a table, with its count and its class. The
+commonest words are classes of their own; each other word belongs to the class whose
+words have the most similar neighbours.
 """
 
 from __future__ import annotations
@@ -11,14 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellerscope.llm.stages import written
 from sellerscope.llm.words import word_hashes
 
-#: Words are told apart by this many hash buckets.
-BUCKETS = 1 << 16
-#: Classes: the commonest buckets have their own, the others share ``SHARED`` ones; then one for the edge of a text.
+#: A chunk of texts is closed at this many words; it numbers its distinct words.
+CHUNK_WORDS = 1 << 20
+#: The shared classes are learned from the neighbours of this many common words; a neighbour is told apart if it is among the first ``ANCHORS``.
+COMMON, ANCHORS = 512, 126
+#: Kinds of neighbours: the edge of a text, each anchor, any other word.
+KINDS = ANCHORS + 2
+#: Classes: the commonest words have their own, the others share ``SHARED`` ones; then one for the edge of a text.
 OWN, SHARED = 47, 16
 CLASSES = OWN + SHARED + 1
 #: Classes are predicted in two steps, first a group of classes, then one in it.
@@ -41,19 +51,18 @@ def _parts(flat: np.ndarray) -> list[np.ndarray]:
     return [p.reshape(s) for p, s in zip(np.split(flat, cuts), SHAPES, strict=True)]
 
 
-def windows(texts: list[bytes | None], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word buckets, their classes, the classes around each word, and the bounds of the texts.
+def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Classes of all words, the classes around each word, and the bounds of the texts, which hold a class in each byte.
 
     Those around are rows of the network's tables: (side, word), counted on from side to side.
     """
-    hashes, bounds = word_hashes(texts)
-    buckets = (hashes >> np.uint64(48)).astype(np.int64)
-    own = classes[buckets]
+    own = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
+    bounds = np.cumsum([0, *map(len, texts)])
     # Between texts lie as many edge classes as the window reaches.
     place = np.arange(len(own)) + len(SIDES) // 2 * np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
     padded = np.full(len(own) + len(SIDES) // 2 * (len(bounds) + 1), CLASSES - 1)
     padded[place] = own
-    return buckets, own, np.stack([padded[place + s] + k * CLASSES for k, s in enumerate(SIDES)]), bounds
+    return own, np.stack([padded[place + s] + k * CLASSES for k, s in enumerate(SIDES)]), bounds
 
 
 def _log_shares(logits: np.ndarray) -> np.ndarray:
@@ -106,40 +115,171 @@ class Trainer:
         self.flat -= RATE * (self.mean / (1 - 0.9**self.steps)) / (np.sqrt(self.square / (1 - 0.99**self.steps)) + 1e-6)
 
 
-def bucket_counts(docs: DataFrame) -> np.ndarray:
-    """How often each word bucket occurs in all ``docs``; summed by Spark, ``BUCKETS`` numbers reach the caller."""
+def numbered(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` in chunks: the ids, the distinct words (hashes), and the texts as numbers of words.
+
+    Words count from 1; a 0 stands before, between and after the texts.
+    """
+
+    def chunk(name: int, ids: list[int | None], hashes: list[np.ndarray], lengths: list[np.ndarray]) -> pa.RecordBatch:
+        words, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
+        codes = np.zeros(len(numbers) + len(ids) + 1, _code_type(len(words)))
+        codes[np.arange(len(numbers)) + np.repeat(np.arange(1, len(ids) + 1), np.concatenate(lengths))] = numbers + 1
+        lists = [pa.array([x], pa.list_(pa.int64())) for x in (ids, words.view(np.int64))]
+        return pa.RecordBatch.from_arrays([pa.array([name]), *lists, pa.array([codes.tobytes()])], ["chunk", "ids", "words", "codes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, np.int64)
+        name, size = TaskContext.get().partitionId() << 32, 0
+        ids, hashes, lengths = [], [], []
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                hashes, _ = word_hashes(batch.column("text").slice(at, 512).to_pylist())
-                counts += np.bincount((hashes >> np.uint64(48)).astype(np.int64), minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts)], ["bucket", "n"])
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                found, bounds = word_hashes(part.column("text").to_pylist())
+                ids += part.column("doc_id").to_pylist()
+                hashes.append(found)
+                lengths.append(np.diff(bounds))
+                size += len(found)
+                if size >= CHUNK_WORDS:
+                    yield chunk(name, ids, hashes, lengths)
+                    name, size = name + 1, 0
+                    ids, hashes, lengths = [], [], []
+        if ids:
+            yield chunk(name, ids, hashes, lengths)
+
+    source = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return source.mapInArrow(run, "chunk long, ids array<long>, words array<long>, codes binary")
+
+
+def _code_type(words: int) -> type:
+    return np.uint16 if words < 1 << 16 else np.uint32
+
+
+def common_words(chunks: DataFrame) -> np.ndarray:
+    """The ``COMMON`` most frequent words, commonest first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, codes in _chunks(batches):
+            counts = np.bincount(codes, minlength=len(words) + 1)[1:]
+            # Whatever is common in all texts is so in some chunk; leaving out rare words of a chunk spares most rows.
+            often = counts * 50_000 >= len(codes)
+            yield pa.RecordBatch.from_arrays([pa.array(words[often]), pa.array(counts[often])], ["word", "n"])
 
-    sums = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "bucket long, n long")
-    counts = np.zeros(BUCKETS, np.int64)
-    sums = sums.filter("n > 0").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts[sums["bucket"]] = sums["n"]
-    return counts
+    sums = chunks.select("words", "codes").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return np.array([r["word"] for r in sums.orderBy(F.desc("n"), "word").limit(COMMON).collect()], np.int64)
 
 
-def word_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each bucket, and the logarithm of its share in that class; unseen buckets count half a word."""
-    classes = OWN + np.arange(BUCKETS) % SHARED
-    classes[np.argsort(-counts, kind="stable")[:OWN]] = np.arange(OWN)
-    smooth = counts + 0.5
-    return classes, np.log(smooth / np.bincount(classes, smooth)[classes])
+def _neighbours(words: np.ndarray, codes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rank of each distinct word among the common ones (``COMMON`` for others); number and kinds of neighbours left and right of each word."""
+    ranks = np.full(len(words), COMMON)
+    _, here, there = np.intersect1d(words, common, assume_unique=True, return_indices=True)
+    ranks[here] = there
+    kinds = np.concatenate([[0], np.minimum(ranks, ANCHORS) + 1])[codes]
+    inside = np.flatnonzero(codes)
+    return ranks, codes[inside].astype(np.int64) - 1, kinds[inside - 1], kinds[inside + 1]
 
 
-def train(docs: DataFrame, classes: np.ndarray, rounds: int = 2) -> np.ndarray:
-    """Fit the network to all ``docs``, each of which takes part in one round.
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words and codes of each chunk."""
+    for batch in batches:
+        for words, codes in zip(batch.column("words"), batch.column("codes"), strict=True):
+            words = words.values.to_numpy()
+            yield words, np.frombuffer(codes.as_buffer(), _code_type(len(words)))
+
+
+def common_neighbours(chunks: DataFrame, common: np.ndarray) -> np.ndarray:
+    """How often each common word has each kind of neighbour on its left, then on its right; summed by Spark."""
+    cells = COMMON * 2 * KINDS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(cells + 2 * KINDS, np.int64)
+        for words, codes in _chunks(batches):
+            ranks, own, left, right = _neighbours(words, codes, common)
+            rows = ranks[own] * 2 * KINDS
+            counts += np.bincount(rows + left, minlength=len(counts)) + np.bincount(rows + KINDS + right, minlength=len(counts))
+        seen = np.flatnonzero(counts[:cells])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["cell", "n"])
+
+    sums = chunks.select("words", "codes").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(cells)
+    counts[sums["cell"]] = sums["n"]
+    return counts.reshape(COMMON, 2 * KINDS)
+
+
+def neighbour_classes(counts: np.ndarray) -> np.ndarray:
+    """For each shared class the log-probabilities of its neighbours, fitted to words with these ``counts`` of neighbours.
+
+    Words and classes are fitted in turn: each word moves to the class that makes
+    its neighbours likeliest, then each class takes the mean of its words.
+    """
+    general = (counts.sum(axis=0) + 1) / (counts.sum() + counts.shape[1])
+    rows = counts[counts.sum(axis=1) > 0]
+    shares = np.log((rows + 20 * general) / (rows.sum(axis=1, keepdims=True) + 20))
+    # The first classes are single words, each the one that those before explain worst.
+    model, best = np.tile(np.log(general), (SHARED, 1)), rows @ np.log(general)
+    for k in range(min(SHARED, len(rows))):
+        model[k] = shares[np.argmax((rows * shares).sum(axis=1) - best)]
+        best = np.maximum(best, rows @ model[k])
+    for _ in range(20):
+        member = np.eye(SHARED)[np.argmax(rows @ model.T, axis=1)]
+        sums = member.T @ rows
+        model = np.log((sums + 20 * general) / (sums.sum(axis=1, keepdims=True) + 20))
+    return model
+
+
+def word_table(chunks: DataFrame) -> DataFrame:
+    """(word, n, class) for every distinct word: its hash, how often it occurs, and its class.
+
+    Each chunk finds the class that fits the neighbours of a word there; the
+    class with most occurrences behind it counts.
+    """
+    common = common_words(chunks)
+    counts = common_neighbours(chunks, common)
+    model = neighbour_classes(counts[OWN:])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (model[:, :KINDS, None] + model[:, None, KINDS:]).reshape(SHARED, -1)
+        for words, codes in _chunks(batches):
+            ranks, own, left, right = _neighbours(words, codes, common)
+            pair = left * KINDS + right
+            best, classes = np.full(len(words), -np.inf), np.zeros(len(words), np.int64)
+            for k in range(SHARED):
+                fit = np.bincount(own, pairs[k][pair], len(words))
+                classes[fit > best] = OWN + k
+                best = np.maximum(best, fit)
+            classes = np.where(ranks < OWN, ranks, classes)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.bincount(own, minlength=len(words))), pa.array(classes.astype(np.int16))], ["word", "n", "class"])
+
+    votes = chunks.select("words", "codes").mapInArrow(run, "word long, n long, class short").repartition("word")
+    votes = votes.groupBy("word", "class").agg(F.sum("n").alias("n"))
+    return votes.groupBy("word").agg(F.sum("n").alias("n"), F.max_by("class", F.struct("n", "class")).alias("class"))
+
+
+def classified(chunks: DataFrame, words: DataFrame) -> DataFrame:
+    """(doc_id, classes, log_counts): the class of each word of a text as a byte, and the summed logarithms of the words' counts."""
+
+    def run(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        classes, logs = np.full(found.num_rows + 1, CLASSES - 1, np.uint8), np.zeros(found.num_rows + 1)
+        place = found.column("place").to_numpy() + 1
+        classes[place], logs[place] = found.column("class").to_numpy(), found.column("log_n").to_numpy()
+        codes = np.frombuffer(chunk.column("codes")[0].as_buffer(), _code_type(found.num_rows))
+        edges, sums, text = np.flatnonzero(codes == 0), np.cumsum(logs[codes]), classes[codes].tobytes()
+        texts = [text[a + 1 : b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        return pa.table({"doc_id": chunk.column("ids")[0].values, "classes": pa.array(texts, pa.binary()), "log_counts": np.diff(sums[edges])})
+
+    places = chunks.select("chunk", F.posexplode("words").alias("place", "word")).join(words, "word")
+    places = places.select(F.col("chunk").alias("of"), "place", "class", F.log("n").cast("float").alias("log_n"))
+    texts = chunks.select("chunk", "ids", "codes").groupBy("chunk")
+    return texts.cogroup(places.groupBy("of")).applyInArrow(run, "doc_id long, classes binary, log_counts double")
+
+
+def train(texts: DataFrame, rounds: int = 2) -> np.ndarray:
+    """Fit the network to all ``texts`` (classes), each of which takes part in one round.
 
     In a round every task starts from the same weights and trains on its own
     documents; the results are averaged by the number of words behind them.
     """
     weights = first_weights()
-    source = docs.select(F.col("text").cast("binary").alias("text"), F.pmod(F.xxhash64("text"), F.lit(rounds)).alias("round"))
+    source = texts.select("classes", F.pmod(F.xxhash64("classes"), F.lit(rounds)).alias("round"))
     for number in range(rounds):
         start = weights
 
@@ -148,7 +288,7 @@ def train(docs: DataFrame, classes: np.ndarray, rounds: int = 2) -> np.ndarray:
             rest: list[tuple[np.ndarray, np.ndarray]] = []
             for batch in batches:
                 for at in range(0, batch.num_rows, 256):
-                    _, own, around, _ = windows(batch.column("text").slice(at, 256).to_pylist(), classes)
+                    own, around, _ = windows(batch.column("classes").slice(at, 256).to_pylist())
                     words += len(own)
                     rest.append((own, around))
                     own, around = np.concatenate([o for o, _ in rest]), np.concatenate([a for _, a in rest], axis=1)
@@ -162,7 +302,7 @@ def train(docs: DataFrame, classes: np.ndarray, rounds: int = 2) -> np.ndarray:
                 places = pa.array(np.arange(len(start)))
                 yield pa.RecordBatch.from_arrays([places, pa.array(trainer.flat.astype(float) * words), pa.array(np.full(len(start), words))], ["at", "w", "n"])
 
-        part = source.filter(F.col("round") == number).select("text").mapInArrow(run, "at long, w double, n long")
+        part = source.filter(F.col("round") == number).select("classes").mapInArrow(run, "at long, w double, n long")
         means = part.groupBy("at").agg((F.sum("w") / F.sum("n")).alias("w")).toPandas()
         if len(means):
             weights = means.sort_values("at")["w"].to_numpy(np.float32)
@@ -176,23 +316,25 @@ def likelihoods(docs: DataFrame, rounds: int = 2) -> DataFrame:
     given both sides) and per_word (its mean). A text without words has a sum of
     0 and a null mean.
     """
-    counts = bucket_counts(docs)
-    classes, shares = word_classes(counts)
-    shares = shares.astype(np.float32)
-    weights = train(docs, classes, rounds)
+    chunks = written(numbered(docs), "chunks")
+    words = written(word_table(chunks), "words")
+    texts = written(classified(chunks, words), "classes")
+    sizes = np.ones(CLASSES)
+    for row in words.groupBy("class").agg(F.sum("n").alias("n")).collect():
+        sizes[row["class"]] = row["n"]
+    log_sizes, weights = np.log(sizes), train(texts, rounds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = _parts(weights)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                buckets, own, around, bounds = windows(part.column("text").to_pylist(), classes)
-                logs = shares[buckets].astype(float)
+                own, around, bounds = windows(part.column("classes").to_pylist())
+                logs = -log_sizes[own]
                 for i in range(0, len(own), BATCH):
                     logs[i : i + BATCH] += log_probabilities(parts, own[i : i + BATCH], around[:, i : i + BATCH])
-                sums = np.diff(np.append(0.0, np.cumsum(logs))[bounds])
+                sums = np.diff(np.append(0.0, np.cumsum(logs))[bounds]) + part.column("log_counts").to_numpy()
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(bounds)), pa.array(sums)], ["doc_id", "n_words", "log_likelihood"])
 
-    source = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    scored = source.mapInArrow(run, "doc_id long, n_words long, log_likelihood double")
+    scored = texts.mapInArrow(run, "doc_id long, n_words long, log_likelihood double")
     return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))

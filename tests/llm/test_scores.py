@@ -122,6 +122,33 @@ def test_likelihoods_prefer_word_order(spark):
     assert min(ordered) > max(mixed)
 
 
+def test_likelihoods_know_where_rare_words_stand(spark):
+    """Each rare word follows either of two common words; in a few texts they have changed places."""
+    rng = random.Random(8)
+    rare = {side: [f"{side}{i}" for i in range(1500)] for side in ("red", "blue")}
+    common = [f"c{i}" for i in range(60)]
+
+    def text(swapped: bool) -> str:
+        found = []
+        for _ in range(150):
+            side = rng.choice(["red", "blue"])
+            found += [side, rng.choice(rare[{"red": "blue", "blue": "red"}[side] if swapped else side]), rng.choice(common)]
+        return " ".join(found)
+
+    rows = [(i, text(i % 40 == 0)) for i in range(1200)]
+    found = word_prediction.likelihoods(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    right, swapped = ([r["per_word"] for r in found if (r["doc_id"] % 40 == 0) == odd] for odd in (False, True))
+    assert min(right) > max(swapped)
+
+
+def test_every_distinct_word_has_its_own_count(spark, monkeypatch):
+    monkeypatch.setattr(word_prediction, "CHUNK_WORDS", 20_000)
+    texts = [" ".join(f"w{i * 500 + k} the" for k in range(500)) for i in range(200)] + ["w7 w7", None, ""]
+    chunks = word_prediction.numbered(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = word_prediction.word_table(chunks).groupBy("n").count().collect()
+    assert {r["n"]: r["count"] for r in found} == {1: 99_999, 3: 1, 100_000: 1}
+
+
 def test_likelihoods_of_no_documents(no_documents):
     assert word_prediction.likelihoods(no_documents).count() == 0
 

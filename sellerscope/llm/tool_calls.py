@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerscope.llm.stages import written
@@ -32,31 +32,36 @@ def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ``messages``: conv_id, turn, kind (``call`` or ``result``), call_id, name, body
     (arguments or result; arguments are JSON) and needs (array: ids of the calls whose
     results the arguments use). ``tools``: name, types (map from property to JSON
-    type) and required (array of properties); of repeated names any one counts.
+    type) and required (array of properties); of repeated names any one counts. Rows of any
+    other kind are plain turns: kind is the role of who speaks, body the text.
 
     Returns one row per row of ``messages``:
 
     * conv_id, turn, kind, call_id
     * step: sorting a conversation by (step, turn) puts every call before its result
       and after the results that it needs. Null for rows without such a place: those
-      without an id or a call, repeated ones, and calls in or behind a cycle
+      without an id or a call, repeated ones, and calls in or behind a cycle. A plain turn
+      comes after everything with an earlier turn
     * problems, an array that is empty if all is well: ``no_id``, ``repeated_id`` (an
       earlier row has the same kind and id), ``no_call``, ``no_result``, ``unknown_need``,
       ``cycle``, ``invalid_json`` (no JSON object), ``unknown_tool``, ``missing:p``,
       ``unexpected:p``, ``wrong_type:p``
     * message: one JSON object with sorted keys and no white space; a result carries
-      the name of its call. A body that isn't JSON is kept as a string
+      the name of its call. A body that isn't JSON is kept as a string, as is that of a plain turn
     """
     rows = messages.select(*_KEYS, "turn", "kind", "name", "body", "needs").withColumn("row", F.monotonically_increasing_id())
     rows = written(rows, "messages")
+    is_plain = F.coalesce(~F.col("kind").isin("call", "result"), F.lit(False))
+    plain, rows = rows.filter(is_plain), rows.filter(~is_plain)
     has_id = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     place = F.struct("turn", "row", "name")
     links = rows.filter(has_id).groupBy(*_KEYS)
     links = links.agg(*(F.min(F.when(F.col("kind") == kind, place)).alias(kind) for kind in ("call", "result")))
     calls = rows.filter(has_id & (F.col("kind") == "call")).join(links, _KEYS).filter("row = call.row")
-    levels = _levels(written(calls.select(*_KEYS, "needs"), "calls"))
+    levels = written(_levels(written(calls.select(*_KEYS, "needs"), "calls")), "levels")
     linked = rows.filter(has_id).join(links, _KEYS, "left").join(levels, _KEYS, "left")
     linked = linked.unionByName(rows.filter(~has_id), allowMissingColumns=True)
+    plain = _plain_turns(plain, links.join(levels, _KEYS))
 
     tools = tools.dropDuplicates(["name"]).select(F.col("name").alias("tool"), "types", "required")
     is_call = F.col("kind") == "call"
@@ -82,7 +87,7 @@ def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     content = F.col("value").alias("content")
     as_call = F.struct(F.col("value").alias("arguments"), F.col("call_id").alias("id"), "name", F.lit("call").alias("type"))
     as_result = F.struct(content, F.col("call_id").alias("id"), F.coalesce("name", "call.name").alias("name"), F.lit("result").alias("type"))
-    return linked.select(
+    linked = linked.select(
         "conv_id",
         "turn",
         "kind",
@@ -91,6 +96,31 @@ def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         problems.alias("problems"),
         F.when(is_call, F.to_json(as_call)).otherwise(F.to_json(as_result)).alias("message"),
     )
+    return linked.unionByName(plain)
+
+
+def _plain_turns(plain: DataFrame, placed: DataFrame) -> DataFrame:
+    """Messages of turns that are neither call nor result, each at the highest step that an earlier turn has.
+
+    ``placed`` has the first call and result of each id, and their level.
+    """
+    steps = F.array(*(F.struct(F.col(kind)["turn"].alias("since"), (2 * F.col("level") + i).alias("top")) for i, kind in enumerate(("call", "result"))))
+    firsts = placed.select(F.col("conv_id").alias("conv"), F.explode(steps).alias("x")).filter("x.since is not null")
+    firsts = firsts.groupBy("conv", F.col("x.top").alias("top")).agg(F.min("x.since").alias("since"))
+    order = Window.partitionBy("conv").orderBy("since", "top")
+    # A conversation has one row for each step here, however many turns it has.
+    spans = firsts.select("conv", "since", F.lead("since").over(order).alias("until"), F.max("top").over(order).alias("top"))
+    inside = (F.col("turn") > F.col("since")) & (F.col("until").isNull() | (F.col("turn") <= F.col("until")))
+    message = F.struct(F.col("body").alias("content"), F.col("kind").alias("role"), F.lit("message").alias("type"))
+    return plain.join(spans, (F.col("conv_id") == F.col("conv")) & inside, "left").select(
+        "conv_id",
+        "turn",
+        "kind",
+        "call_id",
+        F.coalesce("top", F.lit(0)).alias("step"),
+        F.array().cast("array<string>").alias("problems"),
+        F.to_json(message).alias("message"),
+    )
 
 
 def _schema_problems() -> Column:

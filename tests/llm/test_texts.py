@@ -75,6 +75,27 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert by_turn[3]["message"] == '{"content":"plain text","id":"b","name":"search","type":"result"}'
 
 
+def test_plain_turns_stay_in_their_place(spark):
+    rows = [  # an invented conversation
+        ("c", 0, "system", None, None, "Be brief.", None),
+        ("c", 1, "user", None, None, "17", None),
+        ("c", 2, "call", "a", "search", "{}", None),
+        ("c", 3, "result", "a", None, "{}", None),
+        ("c", 4, "assistant", None, None, "One moment.", None),
+        ("c", 5, "call", "b", "search", "{}", ["a"]),
+        ("c", 6, "result", "b", None, "{}", None),
+        ("c", 7, "assistant", None, None, "Done.", None),
+        ("d", 0, "user", None, None, None, None),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id string, turn int, kind string, call_id string, name string, body string, needs array<string>")
+    tools = spark.createDataFrame([("search", {}, [])], "name string, types map<string, string>, required array<string>")
+    found = sorted(tool_calls.linked_tool_calls(messages, tools).collect(), key=lambda r: (r["conv_id"], r["step"], r["turn"]))
+    assert [(r["conv_id"], r["turn"]) for r in found] == [r[:2] for r in rows]
+    assert all(r["problems"] == [] for r in found)
+    assert found[0]["message"] == '{"content":"Be brief.","role":"system","type":"message"}'
+    assert found[1]["message"] == '{"content":"17","role":"user","type":"message"}'
+
+
 def test_no_tool_calls(spark):
     messages = spark.createDataFrame([], "conv_id string, turn int, kind string, call_id string, name string, body string, needs array<string>")
     tools = spark.createDataFrame([], "name string, types map<string, string>, required array<string>")

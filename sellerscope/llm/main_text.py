@@ -114,6 +114,9 @@ def main_text(page: str | None) -> str:
             label = True
         found.append((text, block.section, label))
 
+    if not any(label or (label is None and section) for _, section, label in found):
+        # No article element, and nothing is surely running text, as in short paragraphs or other languages: all that isn't surely something else stays.
+        return "\n".join(text for text, _, label in found if label is None)
     kept = []
     before, after = _nearest(found, range(len(found))), _nearest(found, range(len(found) - 1, -1, -1))
     for i, (text, section, label) in enumerate(found):

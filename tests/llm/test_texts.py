@@ -33,6 +33,12 @@ def test_pages_without_text(page):
     assert main_text.main_text(page) == ""
 
 
+def test_short_paragraphs_without_an_article_element():
+    page = "<body><nav><a href='/'>Home</a></nav><div><p>Satama oli hiljainen.</p><p>Veneet lepäsivät.</p></div><footer>Lehti</footer></body>"
+    assert main_text.main_text(page) == "Satama oli hiljainen.\nVeneet lepäsivät."
+    assert main_text.main_text(f"<article>Lyhyt.</article>{page}") == "Lyhyt."
+
+
 def test_extracted_keeps_every_row(spark):
     rows = [(1, "u", PAGE), (1, "u", PAGE), (None, None, None), (2, "v", "<p>" * 5000 + ARTICLE)]
     found = main_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerscope.llm import byte_pairs, compression_quality, exact_duplicates, main_text, near_duplicates, packing, ranked_search, toxic_passages, word_prediction
+from sellerscope.llm import byte_pairs, compression_quality, exact_duplicates, main_text, near_duplicates, packing, ranked_search, sentence_pieces, token_alignment, toxic_passages, word_prediction
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +85,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(_table(spark, data_dir, "documents"), vocabulary, size=2048)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece tokens of every document, and its text decoded from them, as digests."""
+    found = sentence_pieces.encoded(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How byte-level and SentencePiece tokens of every document lie over each other, and how usual their links are in all documents."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    index = token_alignment.link_index(_table(spark, data_dir, "documents"), *files)
+    return token_alignment.document_alignments(index).drop("groups")

@@ -208,7 +208,11 @@ def trend_from_inputs(payments: DataFrame, seller_daily: DataFrame, chargebacks:
     one row per seller, and only then is each seller exploded into its
     half-year rows. A NULL token matches no measure, as in the stage joins.
     """
-    sellers = _seller_api_rows(payments)
+    return trend_of_sellers(_seller_api_rows(payments), *seller_totals(seller_daily, chargebacks))
+
+
+def seller_totals(seller_daily: DataFrame, chargebacks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per ``unit_token`` the daily volume, and the chargebacks and losses, of every half-year and of 2021Q1."""
     gpv = period_sums(seller_daily, "user_token",
                       [Measure("gpv_payment_amount_base_unit_usd", "_GPV", [*HY.batches, HY.q1_volume],
                                "payment_trx_recognized_date")])
@@ -217,12 +221,17 @@ def trend_from_inputs(payments: DataFrame, seller_daily: DataFrame, chargebacks:
         Measure("chargeback_cents", "_cb", periods, "payment_created_at", timestamp=True),
         Measure("loss_cents", "_loss", periods, "payment_created_at", timestamp=True),
     ])
+    return gpv.withColumnRenamed("user_token", "unit_token"), cb.withColumnRenamed("user_token", "unit_token")
+
+
+def trend_of_sellers(sellers: DataFrame, *totals: DataFrame) -> DataFrame:
+    """Trend rows of ``sellers``: one row each with its API volume columns and
+    the array ``__batches`` of its half-years. ``totals`` are joined on the seller."""
     api_cols = [c for c in sellers.columns if c.endswith("_GPV_API")]
-    keyed = sellers.select("unit_token", "__batches",
-                           *[F.when(F.col("unit_token").isNotNull(), F.col(c)).alias(c) for c in api_cols])
-    joined = (keyed
-              .join(gpv.withColumnRenamed("user_token", "unit_token"), "unit_token", "left")
-              .join(cb.withColumnRenamed("user_token", "unit_token"), "unit_token", "left"))
+    joined = sellers.select("unit_token", "__batches",
+                            *[F.when(F.col("unit_token").isNotNull(), F.col(c)).alias(c) for c in api_cols])
+    for t in totals:
+        joined = joined.join(t, "unit_token", "left")
     rows = joined.select(F.explode("__batches").alias("batch"), *[c for c in joined.columns if c != "__batches"])
     return _trend_columns(rows)
 

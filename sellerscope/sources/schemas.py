@@ -1,4 +1,4 @@
-"""Declared schemas of the six raw inputs.
+"""Declared schemas of the six raw inputs and of their histories.
 
 Inputs are read with these types; a file that lacks a column or stores it
 with another type is rejected before any work starts.
@@ -68,6 +68,22 @@ RULE_RESULTS = _struct(
     ("created_at_millis", _L),
 )
 
+PAYMENT_CHANGES = _struct(
+    ("change_id", _L),
+    ("changed_at", _TS),
+    ("change_type", _S),
+    *[(f.name, f.dataType) for f in PAYMENTS],
+)
+
+RATING_DECISIONS = _struct(
+    ("decision_id", _L),
+    ("review_id", _L),
+    ("user_token", _S),
+    ("decided_at", _TS),
+    ("credit_risk_rating", _S),
+    ("trigger_name", _S),
+)
+
 INPUTS: dict[str, T.StructType] = {
     "payments": PAYMENTS,
     "seller_daily": SELLER_DAILY,
@@ -76,3 +92,12 @@ INPUTS: dict[str, T.StructType] = {
     "risk_reviews": RISK_REVIEWS,
     "rule_results": RULE_RESULTS,
 }
+
+#: What changed in the inputs after they were loaded.
+HISTORIES: dict[str, T.StructType] = {
+    "payment_changes": PAYMENT_CHANGES,
+    "rating_decisions": RATING_DECISIONS,
+}
+
+#: Every table that can be read by name.
+DECLARED = INPUTS | HISTORIES

@@ -30,7 +30,7 @@ from sellerscope.functions.expressions import (
 )
 from sellerscope.operators.core import latest_per_key, qualifying_payments
 from sellerscope.session import job_dir
-from sellerscope.sources.schemas import INPUTS
+from sellerscope.sources.schemas import DECLARED, INPUTS
 from sellerscope.sources.tables import check_schema, table_path
 from sellerscope.streaming.store import FILE, PartitionVersions, SeenIds, SeenPieces, is_directory, month_part
 
@@ -47,7 +47,7 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     starts."""
     path = table_path(data_dir, name)
     check_schema(spark.read.parquet(path).schema, name)
-    reader = spark.readStream.schema(INPUTS[name])
+    reader = spark.readStream.schema(DECLARED[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     else:

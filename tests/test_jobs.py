@@ -15,7 +15,8 @@ from sellerscope import config as C
 from sellerscope.plans import halfyear as H
 from sellerscope.plans import jobs, periods
 from sellerscope.plans import quarter as Q
-from sellerscope.sources.tables import Publisher, SchemaMismatch, published, read_input
+from sellerscope.sources import tables
+from sellerscope.sources.tables import Publisher, SchemaMismatch, published, published_together, read_input, superseded
 
 
 def rows(df):
@@ -62,6 +63,51 @@ def test_a_failed_run_leaves_earlier_results(spark, scratch_dir):
     assert published(spark, target).count() == 3
 
 
+def publish(spark, rows: int, targets: list[str]) -> None:
+    run = Publisher(spark)
+    for t in targets:
+        run.write(t, spark.range(rows))
+    run.publish()
+
+
+def test_tables_of_a_run_are_switched_together(spark, scratch_dir, monkeypatch):
+    targets = [f"{scratch_dir}/{n}" for n in "abc"]
+    publish(spark, 3, targets)
+
+    def fail_at_the_last(spark, path, text, write=tables._write_text):
+        if path.startswith(targets[2]):
+            raise OSError("no more disk")
+        write(spark, path, text)
+
+    with monkeypatch.context() as m, pytest.raises(OSError, match="disk"):
+        m.setattr(tables, "_write_text", fail_at_the_last)
+        publish(spark, 5, targets)
+    assert [published(spark, t).count() for t in targets] == [3, 3, 3]
+    publish(spark, 7, targets[:2])
+    assert [published(spark, t).count() for t in targets] == [7, 7, 3]
+    assert [t.count() for t in published_together(spark, targets).values()] == [3, 3, 3]
+
+
+def test_old_versions_are_listed_once_their_time_is_over(spark, scratch_dir):
+    target = f"{scratch_dir}/table"
+    for n in range(10):
+        publish(spark, n, [target])
+    Publisher(spark).write(target, spark.range(99))  # a run under way
+    assert superseded(spark, target) == []
+    old = superseded(spark, target, days=0)
+    assert sorted(spark.read.parquet(v).count() for v in old) == list(range(9))
+
+
+def test_views_are_switched_together(spark):
+    names = ["switched_a", "switched_b"]
+    publish(spark, 3, names)
+    before = spark.table("switched_b_versions").where(f"_version = '{dict(map(tuple, spark.table('switched_a_current').collect()))['switched_b']}'")
+    publish(spark, 5, names)
+    publish(spark, 2, names[:1])
+    assert [spark.table(n).count() for n in names] == [2, 5] and before.count() == 3
+    assert spark.table("switched_a").columns == ["id"]
+
+
 def test_half_years_as_periods_equal_the_half_year_trend(spark, root):
     data = os.path.join(root, "odd")
     inputs = [read_input(spark, data, n) for n in ("payments", "seller_daily", "chargebacks")]

@@ -16,11 +16,13 @@ from sellerscope.functions.expressions import period_label, to_dollars
 from sellerscope.operators.core import qualifying_payments
 from sellerscope.plans.halfyear import seller_totals, trend_of_sellers
 from sellerscope.session import job_dir
+from sellerscope.sources.schemas import INPUTS
 from sellerscope.sources.tables import read_input
 from sellerscope.streaming.jobs import run_available, stream_input
 from sellerscope.streaming.store import PartitionVersions
 
 _LABELS = [p.label for p in HALF_YEAR.batches]
+_TOTALLED = ("seller_daily", "chargebacks")
 #: What a payment counts: for whom, in which half-year, and how much; no half-year if it doesn't qualify.
 _COUNTED = "unit_token string, batch string, cents long"
 _SUMS = "array<struct<batch: string, payment_cnt: long, known_cnt: long, cents: long>>"
@@ -84,25 +86,19 @@ class ChangingTrend:
 
     def __init__(self, spark: SparkSession, source, out_dir: str, ids_per_part: int = 5_000_000, buckets: int = 16):
         self.spark, self.source = spark, source
-        empty = trend_of_sellers(self._no_sellers(), *self._totals(limit=0))
+        totals = self._joined(*seller_totals(*[spark.createDataFrame([], INPUTS[n]) for n in _TOTALLED]))
+        volumes = "".join(f", `{b}_GPV_API` decimal(38,2)" for b in _LABELS)
+        trend = trend_of_sellers(spark.createDataFrame([], f"unit_token string, __batches array<string>{volumes}"), totals)
         self.payments = PartitionVersions(os.path.join(out_dir, "payments"), f"payment_id long, change_id long, {_COUNTED}",
                                           _range_of_ids(ids_per_part), append=True)
-        self.totals = PartitionVersions(os.path.join(out_dir, "totals"), self._totals_joined().schema, _bucket(buckets))
-        kinds = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in empty.schema)
+        self.totals = PartitionVersions(os.path.join(out_dir, "totals"), totals.schema, _bucket(buckets))
+        kinds = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in trend.schema)
         self.sellers = PartitionVersions(os.path.join(out_dir, "sellers"),
                                          f"unit_token string, loaded long, sums {_SUMS}, trend array<struct<{kinds}>>", _bucket(buckets), append=True)
 
-    def _no_sellers(self) -> DataFrame:
-        columns = "".join(f", `{b}_GPV_API` decimal(38,2)" for b in _LABELS)
-        return self.spark.createDataFrame([], f"unit_token string, __batches array<string>{columns}")
-
-    def _totals(self, limit: int | None = None) -> tuple[DataFrame, DataFrame]:
-        inputs = [read_input(self.spark, self.source, n) for n in ("seller_daily", "chargebacks")]
-        return seller_totals(*[i if limit is None else i.limit(limit) for i in inputs])
-
-    def _totals_joined(self) -> DataFrame:
-        gpv, cb = self._totals()
-        return gpv.join(cb, "unit_token", "full")
+    @staticmethod
+    def _joined(volume: DataFrame, chargebacks: DataFrame) -> DataFrame:
+        return volume.join(chargebacks, "unit_token", "full")
 
     def _latest_sellers(self, before: int | None = None, parts=None) -> DataFrame:
         rows = self.sellers.read(self.spark, before, parts)
@@ -116,7 +112,8 @@ class ChangingTrend:
         """Load the payments, each id once, and compute the trend of all sellers."""
         rows = counted(read_input(self.spark, self.source, "payments"), "payment_id").distinct()
         self.payments.write(rows.withColumn("change_id", F.lit(-1).cast("long")), 0)
-        self.totals.write(self._totals_joined(), 0)
+        totals = seller_totals(*[read_input(self.spark, self.source, n) for n in _TOTALLED])
+        self.totals.write(self._joined(*totals), 0)
         self._store(sums_by_seller(_summed(self.payments.read(self.spark, before=1))), 0)
 
     def apply(self, changes: DataFrame, load: int) -> None:

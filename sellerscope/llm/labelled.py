@@ -14,16 +14,23 @@ from pyspark.sql import functions as F
 DOUBTFUL = 0.01
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_chars: int) -> tuple[list[str], np.ndarray]:
-    """Up to ``max_rows`` texts of ``docs`` with their 0/1 ``label``, chosen by a hash of doc_id.
+def chosen_documents(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """Up to ``max_rows`` ids of ``docs`` with their 0/1 ``_label``, chosen by a hash of doc_id.
 
-    Texts longer than ``max_chars`` and empty ones are left out of the training sample only.
     Several labels of one document are averaged and rounded; null labels don't count.
-    The sample is chosen by ids alone, so that no task sends more texts than belong to it.
     """
     order = F.xxhash64(F.col("doc_id").cast("string"))
     marks = labels.filter(F.col(label).isNotNull()).groupBy("doc_id").agg(F.round(F.avg(label)).cast("int").alias("_label"))
-    chosen = marks.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(order, "doc_id").limit(max_rows)
+    return marks.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(order, "doc_id").limit(max_rows)
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_chars: int) -> tuple[list[str], np.ndarray]:
+    """Up to ``max_rows`` texts of ``docs`` with their 0/1 ``label``, as :func:`chosen_documents` picks them.
+
+    Texts longer than ``max_chars`` and empty ones are left out of the training sample only.
+    The sample is chosen by ids alone, so that no task sends more texts than belong to it.
+    """
+    order, chosen = F.xxhash64(F.col("doc_id").cast("string")), chosen_documents(docs, labels, label, max_rows)
     rows = docs.select("doc_id", "text").filter(F.length("text").between(1, max_chars)).join(F.broadcast(chosen), "doc_id")
     rows = rows.orderBy(order, "text").limit(max_rows).select("text", "_label").collect()
     return [r["text"] for r in rows], np.array([r["_label"] for r in rows], float)

@@ -15,9 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from sellerscope.llm.labelled import robust_fit, rows_where, sigmoid, training_sample
+from sellerscope.llm.labelled import chosen_documents, robust_fit, rows_where, sigmoid
+from sellerscope.llm.stages import written
 from sellerscope.llm.words import shingle_sets
 
 _words = re.compile(r"[^\W\d_]+").findall
@@ -37,30 +39,53 @@ def tokens_of(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in BEGINNINGS if n < len(word))]
 
 
-def different(texts: list[str]) -> list[int]:
-    """Positions of texts, leaving out near copies of earlier ones, by their two smallest shingle hashes.
+def _by_text(rows: DataFrame, found, kinds: str) -> DataFrame:
+    """What ``found(texts, labels)`` returns, as rows of ``kinds``, for blocks of the labelled ``rows`` in tasks."""
+    names = [k.split(" ")[0] for k in kinds.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                yield pa.RecordBatch.from_pydict(dict(zip(names, found(*(part.column(c).to_pylist() for c in ("text", "_label", "place"))), strict=True)))
+
+    return rows.select("text", "_label", "place").mapInArrow(run, kinds)
+
+
+def different(rows: DataFrame) -> DataFrame:
+    """``rows`` without near copies of earlier ones (by ``place``), told by their two smallest shingle hashes.
 
     Words of a text that was copied many times would otherwise look typical of its label.
     """
-    seen: set[int] = set()
-    kept = []
-    for i, shingles in enumerate(shingle_sets([t.encode() for t in texts], 4)):
-        marks = {int(h) for h in shingles[:2]}
-        if not marks & seen:
-            kept.append(i)
-        seen |= marks
-    return kept
-
-
-def token_log_odds(toxic: Counter, other: Counter, n_toxic: int, n_other: int) -> dict[str, float]:
-    """Log-odds of the tokens significantly commoner in toxic documents, from the numbers of documents that hold them."""
-    found = {}
-    for token, count in toxic.items():
-        a, b = count + PRIOR_DOCUMENTS, other[token] + PRIOR_DOCUMENTS
-        odds = np.log(a / (n_toxic + 1 - count)) - np.log(b / (n_other + 1 - other[token]))
-        if odds > max(MIN_ODDS, MIN_Z * np.sqrt(1 / a + 1 / b)):
-            found[token] = float(odds)
-    return found
+
+    def marks(texts: list[str], labels: list[int], places: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        found = [s[:2].view(np.int64) for s in shingle_sets([t.encode() for t in texts], 4)]
+        return np.repeat(np.array(places, np.int64), [len(m) for m in found]), np.concatenate([np.zeros(0, np.int64), *found])
+
+    marked = _by_text(rows, marks, "place long, mark long")
+    copies = marked.withColumn("first", F.min("place").over(Window.partitionBy("mark"))).filter("place > first")
+    return rows.join(copies.select("place").distinct(), "place", "left_anti")
+
+
+def token_log_odds(rows: DataFrame) -> dict[str, float]:
+    """Log-odds of the tokens significantly commoner in toxic texts, from the numbers of texts that hold them.
+
+    Tokens are counted in tasks; only those that count come back.
+    """
+
+    def counts(texts: list[str], labels: list[int], places: list[int]) -> tuple[list, list, list]:
+        kinds = Counter(), Counter()
+        for text, label in zip(texts, labels, strict=True):
+            kinds[label].update({t for w in set(_words(text.lower())) for t in tokens_of(w)})
+        tokens = list(kinds[0] | kinds[1])
+        return tokens, [kinds[1][t] for t in tokens], [kinds[0][t] for t in tokens]
+
+    n_toxic, n_other = rows.agg(F.coalesce(F.sum("_label"), F.lit(0)), F.count_if(F.col("_label") == 0)).first()
+    sums = _by_text(rows, counts, "token string, toxic long, other long").groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    a, b = F.col("toxic") + PRIOR_DOCUMENTS, F.col("other") + PRIOR_DOCUMENTS
+    odds = F.log(a / (n_toxic + 1 - F.col("toxic"))) - F.log(b / (n_other + 1 - F.col("other")))
+    counted = sums.filter("toxic > 0").select("token", odds.alias("odds"), F.greatest(F.lit(MIN_ODDS), MIN_Z * F.sqrt(1 / a + 1 / b)).alias("least"))
+    return {r["token"]: r["odds"] for r in counted.filter("odds > least").orderBy("token").collect()}
 
 
 def best_segments(scores: list[float], gaps: list[float]) -> list[tuple[float, int, int]]:
@@ -101,21 +126,19 @@ class PassageScorer:
             found = self.known[word] = max(self.odds.get(t, 0.0) for t in tokens_of(word))
         return found
 
-    def set_scale(self, clean: list[str]) -> None:
-        """Fit the loss of other words and the extreme-value constants to clean texts."""
-        values = np.array([self.odds_of(w) for t in clean for w in _words(t.lower())] or [0.0])
-        hits = values[values > 0]
+    def set_scale(self, hits: dict[float, int], n_words: int) -> None:
+        """Fit the loss of other words and the growth rate of chance maxima to clean texts:
+        ``hits`` says how often they have words of each log-odds above 0, among ``n_words`` words."""
+        values, times = (np.array(x, float) for x in (list(hits), list(hits.values())))
         # Clean text must drift down: twice as fast as its few toxic tokens lift it.
-        self.loss = max(0.05, 2 * float(hits.sum()) / max(1, len(values) - len(hits)))
-        shares = np.full(len(hits) + 1, 1 / (len(values) + 1))
-        hits, rest = np.append(hits, max([1.0, *self.odds.values()])), 1 - shares.sum()
-        low, high = 0.0, 50.0
+        self.loss = max(0.05, 2 * float(values @ times) / max(1, n_words - times.sum()))
+        values, shares = np.append(values, max([1.0, *self.odds.values()])), np.append(times, 1) / (n_words + 1)
+        rest, low, high = 1 - shares.sum(), 0.0, 50.0
         for _ in range(60):  # the positive root of sum(p * exp(rate * s)) = 1
             rate = (low + high) / 2
-            grown = shares @ np.exp(np.minimum(rate * hits, 700)) + rest * np.exp(-rate * self.loss)
+            grown = shares @ np.exp(np.minimum(rate * values, 700)) + rest * np.exp(-rate * self.loss)
             low, high = (rate, high) if grown < 1 else (low, rate)
         self.rate = max(low, 1e-3)
-        self.log_k = float(np.mean([self.evidence(*self.passages(t)) for t in clean] or [0.0])) - _EULER
 
     def passages(self, text: str | None) -> tuple[int, list[tuple[float, int, int]]]:
         """The number of words, and every passage as (score, first word, last word)."""
@@ -139,23 +162,34 @@ class PassageScorer:
         return float(sigmoid(self.evidence(n_words, passages) * self.weights[0] + self.weights[1]))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_chars: int = 50_000) -> PassageScorer:
-    """Learn from at most ``max_rows`` labelled rows; ``labels`` has doc_id and toxic (0 or 1)."""
-    texts, y = training_sample(docs, labels, "toxic", max_rows, max_chars)
-    kept = different(texts)
-    texts, y = [texts[i] for i in kept], y[kept]
-    toxic, other = Counter(), Counter()
-    for text, label in zip(texts, y, strict=True):
-        if label:
-            toxic.update({t for w in set(_words(text.lower())) for t in tokens_of(w)})
-    for text, label in zip(texts, y, strict=True):
-        if not label:  # only tokens of toxic documents can count
-            other.update({t for w in set(_words(text.lower())) for t in tokens_of(w) if t in toxic})
-    scorer = PassageScorer(token_log_odds(toxic, other, int(y.sum()), int((y == 0).sum())))
-    scorer.set_scale([t for t, label in zip(texts, y, strict=True) if label == 0])
-    found = np.array([scorer.evidence(*scorer.passages(t)) for t in texts])
-    scorer.weights = robust_fit(found[:, None], y, ridge=0.01)
-    scorer.known = {}
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> PassageScorer:
+    """Learn from at most ``max_rows`` labelled documents; ``labels`` has doc_id and toxic (0 or 1).
+
+    Whole texts of any length are read in tasks. To the driver come the tokens that
+    count, how often clean texts have each log-odds, and one number for each text.
+    """
+    order = F.xxhash64(F.col("doc_id").cast("string"))
+    rows = docs.select("doc_id", "text").filter(F.length("text") > 0).join(F.broadcast(chosen_documents(docs, labels, "toxic", max_rows)), "doc_id")
+    # A hash puts the texts in an order that doesn't depend on the partitions; equal rows share a place.
+    rows = different(written(rows.select("text", "_label", F.xxhash64(order, "text").alias("place")), "toxicity-sample"))
+    rows = written(rows, "toxicity-texts")
+    scorer = PassageScorer(token_log_odds(rows))
+
+    def odds(texts: list[str], labels: list[int], places: list[int]) -> tuple[list[float], list[int]]:
+        found = Counter(scorer.odds_of(w) for t in texts for w in _words(t.lower()))
+        return list(found), list(found.values())
+
+    found = _by_text(rows.filter("_label = 0"), odds, "odds double, times long").groupBy("odds").agg(F.sum("times")).orderBy("odds").collect()
+    hits = dict(map(tuple, found))
+    scorer.set_scale({o: n for o, n in hits.items() if o > 0}, max(1, sum(hits.values())))
+
+    def evidence(texts: list[str], labels: list[int], places: list[int]) -> tuple[list[float], list[int]]:
+        return [scorer.evidence(*scorer.passages(t)) for t in texts], labels
+
+    found = np.array(sorted(map(tuple, _by_text(rows, evidence, "evidence double, label long").collect())), float).reshape(-1, 2)
+    clean = found[found[:, 1] == 0, 0]
+    scorer.log_k = float(clean.mean() if len(clean) else 0.0) - _EULER
+    scorer.weights = robust_fit(found[:, :1] - scorer.log_k, found[:, 1], ridge=0.01)
     return scorer
 
 

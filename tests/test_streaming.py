@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sellerscope.sources.schemas import INPUTS
 from sellerscope.sources.tables import read_input
+from sellerscope.streaming import bursts, bursts_sql
 from sellerscope.streaming import jobs as J
 from sellerscope.streaming import jobs_sql as S
 from tests.compare import assert_same, duck_connection
@@ -25,6 +26,7 @@ CASES = [
     (J.latest_ratings, S.LATEST_RATING_UPSERT_SQL, "risk_reviews"),
     (J.latest_exposure, S.EXPOSURE_LATEST_UPSERT_SQL, "exposure_snapshots"),
     (J.period_sums_incremental, S.INCREMENTAL_PERIOD_SUMS_SQL, "seller_daily"),
+    (bursts.flag_bursts, bursts_sql.RULE_FLAG_BURSTS_SQL, "rule_results"),
 ]
 
 
@@ -94,6 +96,15 @@ def test_a_review_that_is_updated_keeps_its_latest_rating(spark, scratch_dir):
     assert [r[3:] for r in load(review(2, "LOW"))] == [("HIGH", 4)]
 
 
+def test_a_late_flag_joins_two_bursts(spark, scratch_dir):
+    load = Loads(spark, scratch_dir, "rule_results", bursts.flag_bursts)
+    hour = 3_600_000
+    flag = lambda i, hours, rule="R": (i, "A", rule, "FLAG", 1_600_000_000_000 + hours * hour)
+    sizes = lambda found: [r[3:] for r in found]
+    assert sizes(load(flag(1, 0), flag(2, 30, "S"), flag(3, 54))) == [(1, 1), (1, 1), (1, 1)]  # exactly a day is too far
+    assert sizes(load(flag(4, 15))) == [(3, 2), (1, 1)]
+
+
 def test_streams_start_without_rows_that_count(spark, scratch_dir):
     load = Loads(spark, scratch_dir, "payments", J.seller_daily_totals)
     assert load((1, None, dt.datetime(2021, 1, 1), dt.date(2021, 1, 1), "USD", 0, "API", 5)) == []

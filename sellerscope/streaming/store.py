@@ -84,6 +84,18 @@ class PartitionVersions:
                 fs, p = file_system(spark, os.path.join(self.path, f"{_PART}={part}", f"{_LOAD}={loads.pop(0)}"))
                 fs.delete(p, True)
 
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """Versions, also of earlier runs, that neither readers nor a repetition of the last load need.
+
+        They may be removed once whoever began to read them before has finished.
+        """
+        found = []
+        for part in [] if self.append else self._children(spark, self.path):
+            at = os.path.join(self.path, part)
+            loads = sorted(int(m[1]) for d in self._children(spark, at) if (m := re.fullmatch(rf"{_LOAD}=(\d+)", d)))
+            found += [os.path.join(at, f"{_LOAD}={x}") for x in loads[:-2]]
+        return found
+
     def merge(self, new: DataFrame, load: int, combine) -> None:
         """Replace the partitions that ``new`` touches by ``combine(old rows, new)``."""
         if parts := self.parts_of(new):

@@ -15,6 +15,7 @@ from sellerscope.sources.tables import read_input
 from sellerscope.streaming import bursts, bursts_sql
 from sellerscope.streaming import jobs as J
 from sellerscope.streaming import jobs_sql as S
+from sellerscope.streaming.store import PartitionVersions
 from tests.compare import assert_same, duck_connection
 
 CASES = [
@@ -96,6 +97,15 @@ def test_a_review_that_is_updated_keeps_its_latest_rating(spark, scratch_dir):
     assert [r[3:] for r in load(review(2, "LOW"))] == [("HIGH", 4)]
 
 
+def test_versions_of_earlier_runs_are_listed(spark, scratch_dir):
+    """Each load is a run with a table object of its own, as after a restart."""
+    table = lambda: PartitionVersions(f"{scratch_dir}/table", "id long", F.lit("all"))
+    for load in range(5):
+        table().merge(spark.range(load, load + 1), load, lambda old, new: old.unionByName(new))
+    assert [v.rsplit("=", 1)[1] for v in table().superseded(spark)] == ["0", "1", "2"]
+    assert table().read(spark).count() == 5
+
+
 def test_a_late_flag_joins_two_bursts(spark, scratch_dir):
     load = Loads(spark, scratch_dir, "rule_results", bursts.flag_bursts)
     hour = 3_600_000

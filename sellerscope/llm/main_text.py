@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,23 +27,40 @@ LONG_BLOCK, STOP_SHARE = 70, 0.2
 #: A block with more than this share of its characters in links is navigation.
 LINK_SHARE = 0.5
 
-_RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|select|svg|iframe|object|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)")
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
-#: Parts of class, id and role names that mark what isn't the article.
-_SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?s?|banners?|sidebars?|menus?|nav(?:bar|igation)?|breadcrumbs?|"
-    r"footer|masthead|cookies?|consent|notices?|alerts?|popup|modal|newsletter|subscribe|signup|login|comments?|respon(?:d|ses)|repl(?:y|ies)|"
-    r"disqus|shar(?:e|ing)|social|related|recommended|widgets?|search|complementary|contentinfo)(?=$|[\s_-]|\d)",
-    re.I,
+#: A comment, an element whose content is no markup, a tag with its attributes, or a declaration. Quotes count only after an equals sign.
+_TOKEN = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<(?P<raw>script|style|textarea|title|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^=>]++|=(?:\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*+))?+)*+)(?:>|\Z)"
+    r"|<[!?/][^>]*(?:>|\Z)",
+    re.S | re.I,
 )
-_SIDE_TAGS = frozenset("nav footer aside form menu dialog button head".split())
+_ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
+_NAME_PARTS = re.compile(r"[^\W\d_]+")
+_CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
+#: Words in class, id and role names for what isn't the article.
+_SIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements sponsor sponsored promo promos promotion promotions banner banners sidebar sidebars menu menus "
+    "nav navbar navigation breadcrumb breadcrumbs footer masthead cookie cookies consent notice notices alert alerts popup modal newsletter subscribe signup "
+    "login comment comments respond responses reply replies disqus share sharing social related recommended widget widgets search complementary contentinfo".split()
+)
+#: Words that may stand beside them, as in "comment-list" or "site-footer". With any other word a name isn't taken for a mark, as in "related-work".
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content entry form global icons inner item left link links list main media outer page "
+    "post posts primary right secondary section site slot stories text thread title top unit wrap wrapper".split()
+)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SIDE_TAGS = frozenset("nav footer aside form menu dialog head".split())
 _ARTICLE_TAGS = frozenset("article main".split())
+#: Elements that can stand inside a sentence without being part of it.
+_DROPPED_TAGS = frozenset("button noscript object select svg template".split())
 _INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark picture q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_VOID_TAGS = frozenset("area base col embed hr img input link meta source track wbr".split())
+#: Elements that end when one of these begins; any other block ends a paragraph.
+_ENDED_BY = {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "td": ("td", "th", "p"), "th": ("td", "th", "p"), "tr": ("td", "th", "tr", "p")}
 
 
 class _Block:
@@ -52,64 +70,124 @@ class _Block:
         self.parts, self.links, self.side, self.section = [], 0, side, section
 
 
+class _Element:
+    """An open element: whether it marks its text as not part of the article, its article element (0 outside any), whether its text is left out."""
+
+    __slots__ = ("name", "side", "section", "dropped", "depth")
+
+    def __init__(self, name: str, side: bool, section: int, dropped: bool):
+        self.name, self.side, self.section, self.dropped, self.depth = name, side, section, dropped, 1
+
+
+def _attributes(text: str) -> tuple[dict[str, str], bool]:
+    """The attributes of a tag, and whether a slash closes it at once."""
+    found, end = {}, 0
+    for a in _ATTRIBUTE.finditer(text):
+        found.setdefault(a[1].lower(), a[2] or a[3] or a[4] or "")
+        end = a.end()
+    return found, text.endswith("/") and end < len(text)
+
+
+def _is_marked(name: str, attributes: dict[str, str]) -> bool:
+    """Whether an element is hidden or has a name for something beside the article. The id of a heading repeats its text, so it doesn't count."""
+    if "hidden" in attributes or _NO_DISPLAY.search(attributes.get("style", "")):
+        return True
+    for key in ("class", "role") if name in _HEADINGS else ("class", "role", "id"):
+        for word in attributes.get(key, "").split():
+            parts = {p.lower() for p in _NAME_PARTS.findall(_CAMEL_CASE.sub("-", word))}
+            if parts & _SIDE_WORDS and parts <= _SIDE_WORDS | _LAYOUT_WORDS:
+                return True
+    return False
+
+
 def blocks_of(page: str) -> list[_Block]:
     """The text blocks of a page in order.
 
     ``side`` tells that an element around the block marks it as not part of the
     article; ``section`` numbers the article element around it, 0 outside any.
+    Comments, scripts and marked elements inside a sentence leave no trace in it.
     """
-    page = _RAW.sub(" ", page)
-    stack: list[tuple[str, bool, int]] = []  # element, side, section
-    blocks, links, sections, at = [_Block(False, 0)], 0, 0, 0
+    stack, opened = [_Element("", False, 0, False)], Counter()
+    blocks, in_link, sections, at = [_Block(False, 0)], False, 0, 0
 
     def text(piece: str) -> None:
-        piece = html.unescape(piece)
-        blocks[-1].parts.append(piece)
-        if links:
-            blocks[-1].links += len("".join(piece.split()))
-
-    for tag in _TAG.finditer(page):
-        text(page[at : tag.start()])
-        at = tag.end()
-        name = (tag[2] or "").lower()
-        if not name:
-            continue
+        if piece and not stack[-1].dropped:
+            piece = html.unescape(piece)
+            blocks[-1].parts.append(piece)
+            if in_link:
+                blocks[-1].links += len("".join(piece.split()))
+
+    def close(name: str) -> None:
+        last = None
+        while last != name:
+            last = stack.pop().name
+            opened[last] -= 1
+
+    for token in _TOKEN.finditer(page):
+        text(page[at : token.start()])
+        at = token.end()
+        name, top = (token["name"] or "").lower(), stack[-1]
         if name == "br":
             text(" ")
+        if not name or name == "br":
             continue
-        if name == "a":
-            links = 0 if tag[1] else 1
-        side, section = stack[-1][1:] if stack else (False, 0)
-        if tag[1]:
-            if any(s[0] == name for s in stack):
-                while stack.pop()[0] != name:
-                    pass
-        elif name not in _VOID_TAGS and not tag[3].endswith("/"):
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(tag[3]))
-            marked = name in _SIDE_TAGS or (name == "header" and not section) or bool(_SIDE_NAMES.search(names) or _HIDDEN.search(tag[3]))
-            marked = marked and name not in ("html", "body")
-            if name in _ARTICLE_TAGS and not section:
-                sections += 1
-                section = sections
-            if name not in _INLINE_TAGS or marked:
-                stack.append((name, side or marked, section))
-        if name not in _INLINE_TAGS or (stack[-1][1:] if stack else (False, 0)) != (side, section):
-            links = 0 if name not in _INLINE_TAGS else links
-            blocks.append(_Block(*(stack[-1][1:] if stack else (False, 0))))
+        inline, dropped = name in _INLINE_TAGS, top.dropped
+        if token["end"]:
+            in_link = in_link and name != "a"
+            if inline:
+                if top.name == name:
+                    top.depth -= 1
+                    if not top.depth:
+                        close(name)
+                continue
+            if opened[name]:
+                close(name)
+            dropped = dropped and stack[-1].dropped
+        else:
+            attributes, closed = _attributes(token["attributes"])
+            if name == "a":
+                in_link = "href" in attributes
+            if inline and top.name == name:
+                top.depth += 1
+                continue
+            if not inline and name not in _DROPPED_TAGS:
+                ended = _ENDED_BY.get(name, ("p",))
+                while (around := stack[-2] if stack[-1].name in _INLINE_TAGS else stack[-1]).name in ended:
+                    close(around.name)
+                dropped = stack[-1].dropped
+            if name not in _VOID_TAGS and not closed:
+                side, section = stack[-1].side and name != "main", stack[-1].section
+                marked = name not in ("html", "body") and _is_marked(name, attributes)
+                if inline:
+                    if marked and not dropped:
+                        stack.append(_Element(name, side, section, True))
+                        opened[name] += 1
+                    continue
+                if name in _ARTICLE_TAGS and not section:
+                    sections += 1
+                    section = sections
+                marked = marked or name in _SIDE_TAGS or (name == "header" and not section)
+                stack.append(_Element(name, side or marked, section, dropped or name in _DROPPED_TAGS))
+                opened[name] += 1
+        if not inline and name not in _DROPPED_TAGS and not dropped:
+            in_link = False
+            blocks.append(_Block(stack[-1].side, stack[-1].section))
     text(page[at:])
     return blocks
 
 
 def main_text(page: str | None) -> str:
     """The article of an HTML page: its blocks in page order, one a line, with white space as single spaces."""
+    filled = [(block, words) for block in blocks_of(page or "") if (words := "".join(block.parts).split())]
+    linked = [0, *(block.section if block.links > LINK_SHARE * sum(map(len, words)) else 0 for block, words in filled), 0]
     found: list[tuple[str, int, bool | None]] = []  # text, section, label
-    for block in blocks_of(page or ""):
-        words = "".join(block.parts).split()
-        if not words:
-            continue
+    for i, (block, words) in enumerate(filled, 1):
         text, label = " ".join(words), None
-        if block.side or block.links > LINK_SHARE * sum(map(len, words)):
+        if block.side:
             label = False
+        elif block.links > LINK_SHARE * sum(map(len, words)):
+            # One link on its own in an article is a paragraph of it, several in a row are a menu.
+            label = None if block.section and block.section not in (linked[i - 1], linked[i + 1]) else False
         elif len(text) >= LONG_BLOCK and sum(w.lower().strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
             label = True
         found.append((text, block.section, label))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -33,6 +34,39 @@ def test_pages_without_text(page):
     assert main_text.main_text(page) == ""
 
 
+@pytest.mark.parametrize(
+    "inside, text",
+    [
+        ("<p title=don't>First.</p><p>It's the second.</p>", "First.\nIt's the second."),
+        ("<p data-x='a>b' title=\"it's > that\">First.</p>", "First."),
+        ("<h2 id='search-results'>Results</h2><h2 id=comments>Comments on the law</h2>", "Results\nComments on the law"),
+        ("<p class='related-work'>Others wrote on it.</p><p class='overflow-hidden'>More.</p>", "Others wrote on it.\nMore."),
+        ("<p>Before.</p><p><a href='/x'>The whole report</a></p><p>After.</p>", "Before.\nThe whole report\nAfter."),
+        ("<p>Before.</p><ul><li><a href='/x'>One</a><li><a href='/y'>Two</a></ul><p>After.</p>", "Before.\nAfter."),
+        ("<p>The har<!-- x -->bour<script>1</script>s and <svg><g><path></g></svg>pi<!---->ers.</p>", "The harbours and piers."),
+        ("<p>The <span class='ad'>buy <span>now</span> it</span>pier.</p>", "The pier."),
+        ("<p><span class=ad>Buy.<p>The pier.<p class=ad>Buy.<p>The boat.", "The pier.\nThe boat."),
+        ("<p>Pier.</p><div class='comment-list'><p>I saw it.</p></div><div id='adSlot3'>Buy.</div>", "Pier."),
+        ("<p>Fish &am<!-- -->p; chips, 3 < 4.</p>", "Fish &amp; chips, 3 < 4."),
+    ],
+)
+def test_markup_inside_an_article(inside, text):
+    assert main_text.main_text(f"<body><article>{inside}</article></body>") == text
+
+
+def test_neighbours_decide_short_blocks():
+    menu = "<div><a href='/a'>News</a></div><div>Today</div><div><a href='/b'>Sport</a></div>"
+    page = f"<body>{menu}<div>Quiet harbour</div><div>{ARTICLE}</div><div>Short.</div><div>{ARTICLE}</div>{menu}</body>"
+    assert main_text.main_text(page) == f"Quiet harbour\n{ARTICLE}\nShort.\n{ARTICLE}"
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<p>", "<span class=ad>", "<b>x", "</div>", "<i", "<a b='", "<!-", "<li><p>", "<svg>", "<div></span>"])
+def test_time_grows_with_the_length_of_broken_pages(piece):
+    start = time.process_time()
+    main_text.main_text(piece * 100_000)
+    assert time.process_time() - start < 5
+
+
 def test_short_paragraphs_without_an_article_element():
     page = "<body><nav><a href='/'>Home</a></nav><div><p>Satama oli hiljainen.</p><p>Veneet lepäsivät.</p></div><footer>Lehti</footer></body>"
     assert main_text.main_text(page) == "Satama oli hiljainen.\nVeneet lepäsivät."

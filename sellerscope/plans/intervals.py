@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from sellerscope.functions.expressions import ratio_bps
 from sellerscope.plans.halfyear import hy_trend
 
-#: Redraws of the sellers of each group. The share of redraws below a bound is then right to about 0.3 points.
+#: Redraws of the sellers of each group, the first of which is the group as it is. The share of redraws below a bound is then right to about 0.3 points.
 REDRAWS = 3000
+#: Redraws whose sums travel in one row.
+ROW_REDRAWS = 100
 #: Smallest number of sellers for which bounds are given.
 LEAST_SELLERS = 20
 _GROUP = ["batch", "annualized_gpv_band"]
@@ -26,12 +28,13 @@ def _weights(hashes: np.ndarray, redraws: int) -> np.ndarray:
 
     Drawing that way needs no list of the group's sellers, so every task redraws its own. The first column is 1: the group as it is.
     """
-    x = hashes.view(np.uint64)[:, None] + np.arange(1, redraws + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    x = hashes.view(np.uint64)[:, None] + np.arange(redraws, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):  # the mixing steps of SplitMix64
         x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
     chances = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
     drawn = np.searchsorted(chances, ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) / 2.0**53, side="right")
-    return np.pad(drawn, ((0, 0), (1, 0)), constant_values=1)
+    drawn[:, 0] = 1
+    return drawn
 
 
 def _redrawn_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,9 +49,18 @@ def _redrawn_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for group in set(groups):
                 rows = np.array([g == group for g in groups])
                 sums[group] = sums.get(group, 0) + values[:, rows] @ weights[rows]
-    for group, (sellers, *measures) in sums.items():
-        columns = [pa.array([g] * (REDRAWS + 1), pa.string()) for g in group]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(np.arange(REDRAWS + 1)), pa.array(sellers), *map(pa.array, measures)], [*_GROUP, "redraw", "sellers", *_MEASURES])
+    rows = REDRAWS // ROW_REDRAWS
+    for group, found in sums.items():
+        lists = pa.array(list(found.reshape(4, rows, ROW_REDRAWS).swapaxes(0, 1).reshape(rows, -1)), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([*(pa.array([g] * rows, pa.string()) for g in group), pa.array(range(rows), pa.int32()), lists], [*_GROUP, "part", "sums"])
+
+
+def _added(key: tuple, parts: pa.Table) -> pa.Table:
+    """The sums of all tasks for one group and some redraws, as a row for each redraw."""
+    sums = sum(np.asarray(chunk.flatten()).reshape(-1, 4, ROW_REDRAWS).sum(0) for chunk in parts.column("sums").chunks)
+    same = [pa.array([k.as_py()] * ROW_REDRAWS, k.type) for k in key[:2]]
+    redraws = key[2].as_py() * ROW_REDRAWS + np.arange(ROW_REDRAWS)
+    return pa.Table.from_arrays([*same, pa.array(redraws), *map(pa.array, sums)], [*_GROUP, "redraw", "sellers", *_MEASURES])
 
 
 def build_rate_intervals(trend: DataFrame) -> DataFrame:
@@ -59,8 +71,9 @@ def build_rate_intervals(trend: DataFrame) -> DataFrame:
     """
     cents = [F.coalesce((F.col(f"{m}_dllr") * 100).cast("long"), F.lit(0)).alias(m) for m in _MEASURES]
     rows = trend.where("gpv_dllr > 0").select(*_GROUP, F.xxhash64("unit_token", "batch").alias("hash"), *cents)
-    sums = rows.mapInArrow(_redrawn_sums, "batch string, annualized_gpv_band string, redraw long, sellers long, gpv long, cb long, loss long")
-    sums = sums.groupBy(*_GROUP, "redraw").agg(*(F.sum(c).alias(c) for c in ("sellers", *_MEASURES)))
+    parts = rows.mapInArrow(_redrawn_sums, "batch string, annualized_gpv_band string, part int, sums array<long>")
+    sums = parts.groupBy(*_GROUP, "part").applyInArrow(
+        _added, "batch string, annualized_gpv_band string, redraw long, sellers long, gpv long, cb long, loss long")
     rates = sums.select(*_GROUP, "sellers", (F.col("redraw") == 0).alias("actual"), *(ratio_bps(m, "gpv").alias(m) for m in _MEASURES[1:]))
     columns = [F.max(F.when(F.col("actual"), F.col("sellers"))).alias("seller_cnt")]
     for measure in _MEASURES[1:]:

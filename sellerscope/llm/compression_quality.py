@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from sellerscope.llm.labelled import robust_fit, rows_where, sigmoid, training_sample
 
-#: Bytes of labelled text in each dictionary.
-DICTIONARY_BYTES = 600_000
+#: Length of the pieces of labelled texts in a dictionary that can't hold them whole.
+PIECE_BYTES = 512
 #: Texts are compressed in parts of this many bytes, so that long ones lean on the dictionary throughout.
 PART_BYTES = 2048
 LEVEL = 3
@@ -57,22 +57,25 @@ class CompressionScorer:
         return self.__dict__ | {"_compressors": None}
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    """Equal shares of as many texts as fit, so that one long text doesn't fill it."""
-    share = max(500, DICTIONARY_BYTES // max(1, len(texts)))
-    return b"\n".join(t.encode()[:share] for t in texts)[:DICTIONARY_BYTES] or b"\n" * 8
+def _dictionary(texts: list[str], size: int) -> bytes:
+    """All of the texts if they fit into ``size`` bytes, else pieces at equal distances from the first text to the end of the last."""
+    whole = b"\n".join(t.encode() for t in texts) or b"\n" * 8
+    if len(whole) <= size:
+        return whole
+    starts = np.linspace(0, len(whole) - PIECE_BYTES, max(1, size // PIECE_BYTES)).astype(int)
+    return b"".join(whole[s : s + PIECE_BYTES] for s in starts)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_chars: int = 50_000) -> CompressionScorer:
+def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_chars: int = 50_000, dictionary_bytes: int = 600_000) -> CompressionScorer:
     """Build both dictionaries and the calibration from at most ``max_rows`` labelled rows.
 
     ``labels`` has doc_id and quality (0 or 1). Half of the sample fills the
-    dictionaries, the other half calibrates, so that no text is judged by itself.
+    dictionaries, of ``dictionary_bytes`` each at most, the other half calibrates, so that no text is judged by itself.
     """
     texts, y = training_sample(docs, labels, "quality", max_rows, max_chars)
     order = np.argsort(y, kind="stable")  # alternate within each class
     first, second = order[::2], order[1::2]
-    scorer = CompressionScorer(*(_dictionary([texts[i] for i in first if y[i] == v]) for v in (1, 0)))
+    scorer = CompressionScorer(*(_dictionary([texts[i] for i in first if y[i] == v], dictionary_bytes) for v in (1, 0)))
     scorer.weights = robust_fit(scorer.features([texts[i] for i in second]), y[second], ridge=0.01)
     return scorer
 

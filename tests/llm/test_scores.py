@@ -169,3 +169,12 @@ def test_pipeline_stages_keep_columns_and_accept_empty_tables(spark, odd_documen
         for docs in (odd_documents, no_documents):
             found = stage(spark, docs, data_dir)
             assert found.columns == docs.columns and found.count() <= docs.count()
+
+
+def test_dictionaries_hold_pieces_of_whole_texts():
+    texts = [letter * 5000 for letter in "abcdefgh"]
+    found = compression_quality._dictionary(texts, 8192)
+    assert len(found) == 8192 and set(found) - {10} == set(b"abcdefgh")
+    assert compression_quality._dictionary(["ab", "c"], 8192) == b"ab\nc"
+    ends = compression_quality._dictionary(["x" * 9000 + "y" * 512], 1024)
+    assert ends == b"x" * 512 + b"y" * 512

@@ -26,21 +26,23 @@ from sellerscope.functions.expressions import (
 )
 
 
-def qualifying_payments(payments: DataFrame,
-                        currency: str = C.QUALIFYING_CURRENCY,
-                        product_text: str = C.QUALIFYING_PRODUCT_TEXT,
-                        span: Period = Period("window", C.QUALIFYING_START, C.QUALIFYING_END)) -> DataFrame:
-    """Payments that count toward API volume: exact currency, ``is_gpv = 1``,
+def qualifies(currency: str = C.QUALIFYING_CURRENCY,
+              product_text: str = C.QUALIFYING_PRODUCT_TEXT,
+              span: Period = Period("window", C.QUALIFYING_START, C.QUALIFYING_END)) -> Column:
+    """Whether a payment counts toward API volume: exact currency, ``is_gpv = 1``,
     product name containing ``product_text`` case-sensitively, recognized
-    within ``span``. A NULL in any tested column disqualifies the row; repeated
-    rows stay. Every condition is a simple predicate that reaches the Parquet
-    scan as a pushed filter."""
-    return payments.where(
-        (F.col("currency_code") == F.lit(currency))
-        & (F.col("is_gpv") == F.lit(1))
-        & F.col("product_name").contains(product_text)
-        & in_period("payment_trx_recognized_date", span)
-    )
+    within ``span``. Where a tested column is NULL the answer is never true."""
+    return ((F.col("currency_code") == F.lit(currency))
+            & (F.col("is_gpv") == F.lit(1))
+            & F.col("product_name").contains(product_text)
+            & in_period("payment_trx_recognized_date", span))
+
+
+def qualifying_payments(payments: DataFrame, **conditions) -> DataFrame:
+    """Payments that count toward API volume (see :func:`qualifies`, which takes
+    ``conditions``). Repeated rows stay. Every condition is a simple predicate that
+    reaches the Parquet scan as a pushed filter."""
+    return payments.where(qualifies(**conditions))
 
 
 def cohort(qualifying: DataFrame, periods: Sequence[Period],

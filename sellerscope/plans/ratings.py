@@ -1,15 +1,15 @@
-"""How sellers' credit risk ratings move between consecutive reviews, and
-the long-run rating mix those moves imply."""
+"""How sellers' credit risk ratings move between consecutive reviews, the
+long-run rating mix those moves imply, and which triggers change ratings."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerscope.config import RATING_LEVELS
-from sellerscope.functions.expressions import rating_ordinal
+from sellerscope.functions.expressions import rating_ordinal, safe_ratio
 from sellerscope.operators.sequence import consecutive_pairs
 from sellerscope.sources.tables import read_input
 
@@ -72,3 +72,41 @@ def rating_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_rating_steady_state(read_input(spark, data_dir, "risk_reviews"))
+
+
+def build_review_outcomes(rating_decisions: DataFrame) -> DataFrame:
+    """What the decisions of each month and trigger did to sellers' ratings.
+
+    A decision is compared with the last one before it that gave its seller a known
+    rating, in whatever case and month. A seller's decisions are made by
+    people, one review at a time, so even the busiest has few to put in order.
+    """
+    before = Window.partitionBy("user_token").orderBy("decided_at", "decision_id").rowsBetween(Window.unboundedPreceding, -1)
+    rated = rating_decisions.withColumn("sqrr", rating_ordinal("credit_risk_rating"))
+    moves = rated.select(F.trunc("decided_at", "month").alias("month"), "trigger_name", "sqrr",
+                         F.last("sqrr", ignorenulls=True).over(before).alias("earlier"))
+    counts = {
+        "unrated_cnt": F.col("sqrr").isNull(), "first_cnt": F.col("sqrr").isNotNull() & F.col("earlier").isNull(),
+        "raised_cnt": F.col("sqrr") > F.col("earlier"), "lowered_cnt": F.col("sqrr") < F.col("earlier"), "same_cnt": F.col("sqrr") == F.col("earlier")}
+    found = moves.groupBy("month", "trigger_name").agg(F.count(F.lit(1)).alias("decision_cnt"), *[F.count_if(c).alias(n) for n, c in counts.items()])
+    return found.withColumn("raised_share", safe_ratio("raised_cnt", F.col("raised_cnt") + F.col("lowered_cnt") + F.col("same_cnt")))
+
+
+def review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_review_outcomes(read_input(spark, data_dir, "rating_decisions"))
+
+
+REVIEW_OUTCOMES_SQL = """
+WITH r AS (
+    SELECT *, nullif(list_position(['MINIMAL', 'LOW', 'MEDIUM', 'HIGH', 'CRITICAL'], credit_risk_rating), 0) AS sqrr FROM rating_decisions),
+m AS (
+    SELECT CAST(date_trunc('month', decided_at) AS DATE) AS month, trigger_name, sqrr,
+        (SELECT arg_max(b.sqrr, (b.decided_at, b.decision_id)) FROM r b
+         WHERE b.user_token = r.user_token AND b.sqrr IS NOT NULL AND (b.decided_at, b.decision_id) < (r.decided_at, r.decision_id)) AS earlier
+    FROM r)
+SELECT month, trigger_name, count(*) AS decision_cnt, count(*) FILTER (sqrr IS NULL) AS unrated_cnt,
+    count(*) FILTER (sqrr IS NOT NULL AND earlier IS NULL) AS first_cnt, count(*) FILTER (sqrr > earlier) AS raised_cnt,
+    count(*) FILTER (sqrr < earlier) AS lowered_cnt, count(*) FILTER (sqrr = earlier) AS same_cnt,
+    count(*) FILTER (sqrr > earlier) / nullif(count(*) FILTER (sqrr IS NOT NULL AND earlier IS NOT NULL), 0) AS raised_share
+FROM m GROUP BY month, trigger_name
+"""

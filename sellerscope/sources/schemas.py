@@ -84,6 +84,19 @@ RATING_DECISIONS = _struct(
     ("trigger_name", _S),
 )
 
+DISPUTE_UPDATES = _struct(
+    ("dispute_update_id", _L),
+    ("chargeback_id", _L),
+    ("updated_at", _TS),
+    ("dispute_state", _S),
+    ("known_loss_cents", _L),
+)
+
+FLAGGED_PAYMENTS = _struct(
+    ("rule_result_id", _L),
+    ("payment_id", _L),
+)
+
 INPUTS: dict[str, T.StructType] = {
     "payments": PAYMENTS,
     "seller_daily": SELLER_DAILY,
@@ -93,10 +106,12 @@ INPUTS: dict[str, T.StructType] = {
     "rule_results": RULE_RESULTS,
 }
 
-#: What changed in the inputs after they were loaded.
+#: What changed in the inputs after they were loaded, and what links them.
 HISTORIES: dict[str, T.StructType] = {
     "payment_changes": PAYMENT_CHANGES,
     "rating_decisions": RATING_DECISIONS,
+    "dispute_updates": DISPUTE_UPDATES,
+    "flagged_payments": FLAGGED_PAYMENTS,
 }
 
 #: Every table that can be read by name.

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 INPUT_TABLES = ("payments", "seller_daily", "chargebacks", "exposure_snapshots", "risk_reviews",
-                "rule_results", "payment_changes", "rating_decisions")
+                "rule_results", "payment_changes", "rating_decisions", "dispute_updates", "flagged_payments")
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import islice
 
 import numpy as np
@@ -18,10 +18,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from sellerscope.llm.pair_heap import merge_by_heap
+
 #: Distinct words whose ids a Python worker remembers; beyond it those learned last go, as common words come early.
 REMEMBERED_WORDS = 800_000
 #: Documents whose new words are merged together.
 BLOCK_DOCUMENTS = 128
+#: Words with more bytes are merged one pair at a time: a round over all of their symbols for each rank would take too long.
+LONG_WORD = 512
 #: How a byte-level vocabulary splits text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = np.iinfo(np.int64).max
@@ -58,9 +62,19 @@ class BytePairVocabulary:
         self.added_ids = {token: np.uint32(i).tobytes() for token, i in self.added.items()}
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def pairs(self) -> dict[int, tuple[int, int]]:
+        """The rank and result of each pair, for words that are merged alone."""
+        return dict(zip(self.pair_keys.tolist(), zip(self.pair_ranks.tolist(), self.pair_results.tolist()), strict=True))
+
     def merged(self, words: list[bytes]) -> list[np.ndarray]:
-        """Ids of each word, by rounds of merges over all words together."""
+        """Ids of each word, by rounds of merges over all words together; only long ones are merged alone."""
         results: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
+        for i, word in enumerate(words):
+            if len(word) > LONG_WORD:
+                ids = np.array(merge_by_heap(self.byte_ids[np.frombuffer(word, np.uint8)].tolist(), self.pairs))
+                results[i] = ids[ids >= 0]
+        words = [b"" if len(w) > LONG_WORD else w for w in words]
         symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
         while len(symbols):

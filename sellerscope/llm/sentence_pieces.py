@@ -7,7 +7,6 @@ a pair left. Words are first cut where the vocabulary never joins two characters
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
@@ -17,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sellerscope.llm.pair_heap import merge_by_heap
+
 #: Distinct words whose ids a Python worker remembers; beyond it those learned last go, as common words come early.
 REMEMBERED_WORDS = 500_000
 #: Documents whose new words are merged together.
@@ -159,29 +160,9 @@ class PieceVocabulary:
         sizes = np.diff(np.append(starts, len(stretch)))
         merged = np.full(len(symbols), -1)
         for start, size in zip(starts[sizes > LONG_STRETCH].tolist(), sizes[sizes > LONG_STRETCH].tolist(), strict=True):
-            merged[start : start + size] = self._merge_by_heap(symbols[start : start + size].tolist())
+            merged[start : start + size] = merge_by_heap(symbols[start : start + size].tolist(), self.pairs)
         return merged, np.repeat(sizes <= LONG_STRETCH, sizes)
 
-    def _merge_by_heap(self, symbols: list[int]) -> list[int]:
-        """Merge one stretch pair by pair, the best and leftmost first; joined symbols leave -1 behind."""
-        n, pairs = len(symbols), self.pairs
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(pairs[key][0], i, pairs[key][1], key) for i in range(n - 1) if (key := symbols[i] << 32 | symbols[i + 1]) in pairs]
-        heapq.heapify(heap)
-        while heap:
-            _, i, result, key = heapq.heappop(heap)
-            j = after[i]
-            if symbols[i] < 0 or j >= n or symbols[i] << 32 | symbols[j] != key:
-                continue
-            symbols[i], symbols[j], after[i] = result, -1, after[j]
-            if after[j] < n:
-                before[after[j]] = i
-            for left in (before[i], i):
-                if left >= 0 and after[left] < n and (key := symbols[left] << 32 | symbols[after[left]]) in pairs:
-                    rank, result = pairs[key]
-                    heapq.heappush(heap, (rank, left, result, key))
-        return symbols
-
     def _with_bytes(self, symbols: np.ndarray, cuts: np.ndarray) -> list[np.ndarray]:
         """Write characters without a piece as bytes, then split at ``cuts``."""
         other = symbols >= _OTHER

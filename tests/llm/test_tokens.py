@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from sellerscope.llm import packing, queries
+from sellerscope.llm import byte_pairs, packing, queries
 
 
 def tokenizer(folder: str, name: str):
@@ -49,6 +50,19 @@ def test_tokens_match_the_tokenizers_library(spark, token_dir, tokenizer_dir):
     assert {r[0]: tuple(r)[1:] for r in queries.document_tokens(spark, token_dir).collect()} == want
 
 
+def test_long_words_take_little_time(tokenizer_dir):
+    """Words without a break, such as encoded files, against the library; made up of letters at random."""
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghinorstuABC", k=n)) for n in (511, 512, 513, 80_000)]
+    library = tokenizer(tokenizer_dir, "byte_bpe_50k.json")
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        vocabulary = byte_pairs.BytePairVocabulary(f.read())
+    start = time.process_time()
+    found = vocabulary.encode(words)
+    assert time.process_time() - start < 5
+    assert found == [as_bytes(library.encode(w, add_special_tokens=False).ids) for w in words]
+
+
 def test_packed_pieces_are_whole_and_gapless(spark, token_dir, tokenizer_dir):
     library = tokenizer(tokenizer_dir, "word_bpe_49k.json")
     want = {}

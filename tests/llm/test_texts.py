@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from sellerscope.llm import main_text, ranked_search, tool_calls
+from sellerscope.llm.words import word_hashes
+from tests.llm.conftest import prose
 
 ARTICLE = "The harbour was quiet in the morning, and the boats that had come in by night lay at the pier."
 PAGE = f"""<!doctype html><html><head><title>Harbour - The Paper</title><style>p {{ color: red }}</style></head>
@@ -179,3 +183,23 @@ def test_search_in_and_for_nothing(no_documents, odd_documents):
     nothing = no_documents.selectExpr("doc_id as query_id", "text")
     assert ranked_search.top_documents(odd_documents, nothing).count() == 0
     assert ranked_search.top_documents(no_documents, odd_documents.selectExpr("doc_id as query_id", "text")).count() == 0
+
+
+def test_index_searches_for_many_queries_at_once():
+    """The candidates hold the best documents of every query, and none that falls short of the score asked for."""
+    rng = random.Random(5)
+    texts = [prose(rng, rng.randrange(3, 80)).encode() for _ in range(300)]
+    hashes, bounds = word_hashes(texts)
+    vocabulary = np.unique(hashes)
+    queries = [np.unique(np.searchsorted(vocabulary, hashes[a:b])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)][:90]
+    idf = np.linspace(0.1, 9, len(vocabulary))
+    index = ranked_search.BlockIndex(texts, vocabulary, 40.0)
+    weights = np.zeros((len(queries), len(vocabulary)))
+    for q, terms in enumerate(queries):
+        weights[q, terms] = idf[terms]
+    every = np.array([index.scores(np.arange(len(texts)), w) for w in weights])
+    fifth = np.sort(every, axis=1)[:, -5]
+    for least in (np.zeros(len(queries)), fifth, every.max(axis=1) * 1.01):
+        found = set(zip(*(x.tolist() for x in index.candidates(queries, idf, 5, least)), strict=True))
+        enough = every >= np.maximum(fifth, least)[:, None]
+        assert found == set(zip(*(x.tolist() for x in np.nonzero(enough)), strict=True))

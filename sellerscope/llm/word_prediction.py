@@ -24,6 +24,8 @@ from sellerscope.llm.words import word_hashes
 
 #: A chunk of texts is closed at this many words; it numbers its distinct words.
 CHUNK_WORDS = 1 << 20
+#: Words of a chunk whose neighbours are looked at together.
+PART_WORDS = 1 << 17
 #: The shared classes are learned from the neighbours of this many common words; a neighbour is told apart if it is among the first ``ANCHORS``.
 COMMON, ANCHORS = 512, 126
 #: Kinds of neighbours: the edge of a text, each anchor, any other word.
@@ -121,30 +123,34 @@ def numbered(docs: DataFrame) -> DataFrame:
     Words count from 1; a 0 stands before, between and after the texts.
     """
 
-    def chunk(name: int, ids: list[int | None], hashes: list[np.ndarray], lengths: list[np.ndarray]) -> pa.RecordBatch:
-        words, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
-        codes = np.zeros(len(numbers) + len(ids) + 1, _code_type(len(words)))
-        codes[np.arange(len(numbers)) + np.repeat(np.arange(1, len(ids) + 1), np.concatenate(lengths))] = numbers + 1
+    def chunk(name: int, ids: list[int | None], parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        words = np.unique(np.concatenate([p[0] for p in parts]))
+        codes = np.zeros(sum(len(p[1]) for p in parts) + len(ids) + 1, _code_type(len(words)))
+        at = 0
+        for some, numbers, lengths in parts:
+            places = at + np.arange(len(numbers)) + np.repeat(np.arange(1, len(lengths) + 1), lengths)
+            codes[places] = (np.searchsorted(words, some) + 1)[numbers]
+            at += len(numbers) + len(lengths)
         lists = [pa.array([x], pa.list_(pa.int64())) for x in (ids, words.view(np.int64))]
         return pa.RecordBatch.from_arrays([pa.array([name]), *lists, pa.array([codes.tobytes()])], ["chunk", "ids", "words", "codes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, size = TaskContext.get().partitionId() << 32, 0
-        ids, hashes, lengths = [], [], []
+        ids, parts = [], []
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 found, bounds = word_hashes(part.column("text").to_pylist())
                 ids += part.column("doc_id").to_pylist()
-                hashes.append(found)
-                lengths.append(np.diff(bounds))
+                some, numbers = np.unique(found, return_inverse=True)
+                parts.append((some, numbers.astype(np.uint32), np.diff(bounds)))
                 size += len(found)
                 if size >= CHUNK_WORDS:
-                    yield chunk(name, ids, hashes, lengths)
+                    yield chunk(name, ids, parts)
                     name, size = name + 1, 0
-                    ids, hashes, lengths = [], [], []
+                    ids, parts = [], []
         if ids:
-            yield chunk(name, ids, hashes, lengths)
+            yield chunk(name, ids, parts)
 
     source = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     return source.mapInArrow(run, "chunk long, ids array<long>, words array<long>, codes binary")
@@ -168,14 +174,21 @@ def common_words(chunks: DataFrame) -> np.ndarray:
     return np.array([r["word"] for r in sums.orderBy(F.desc("n"), "word").limit(COMMON).collect()], np.int64)
 
 
-def _neighbours(words: np.ndarray, codes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Rank of each distinct word among the common ones (``COMMON`` for others); number and kinds of neighbours left and right of each word."""
+def _ranks(words: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Rank of each distinct word among the common ones, ``COMMON`` for others."""
     ranks = np.full(len(words), COMMON)
     _, here, there = np.intersect1d(words, common, assume_unique=True, return_indices=True)
     ranks[here] = there
-    kinds = np.concatenate([[0], np.minimum(ranks, ANCHORS) + 1])[codes]
-    inside = np.flatnonzero(codes)
-    return ranks, codes[inside].astype(np.int64) - 1, kinds[inside - 1], kinds[inside + 1]
+    return ranks
+
+
+def _neighbours(ranks: np.ndarray, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Number, and kinds of neighbours left and right, of each word; in parts, which bounds the memory."""
+    kind = np.concatenate([[0], np.minimum(ranks, ANCHORS) + 1])
+    for at in range(1, len(codes) - 1, PART_WORDS):
+        part = codes[at - 1 : at + PART_WORDS + 1]
+        kinds, inside = kind[part], np.flatnonzero(part[1:-1]) + 1
+        yield part[inside].astype(np.int64) - 1, kinds[inside - 1], kinds[inside + 1]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -193,9 +206,10 @@ def common_neighbours(chunks: DataFrame, common: np.ndarray) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells + 2 * KINDS, np.int64)
         for words, codes in _chunks(batches):
-            ranks, own, left, right = _neighbours(words, codes, common)
-            rows = ranks[own] * 2 * KINDS
-            counts += np.bincount(rows + left, minlength=len(counts)) + np.bincount(rows + KINDS + right, minlength=len(counts))
+            ranks = _ranks(words, common)
+            for own, left, right in _neighbours(ranks, codes):
+                rows = ranks[own] * 2 * KINDS
+                counts += np.bincount(rows + left, minlength=len(counts)) + np.bincount(rows + KINDS + right, minlength=len(counts))
         seen = np.flatnonzero(counts[:cells])
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["cell", "n"])
 
@@ -239,15 +253,17 @@ def word_table(chunks: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (model[:, :KINDS, None] + model[:, None, KINDS:]).reshape(SHARED, -1)
         for words, codes in _chunks(batches):
-            ranks, own, left, right = _neighbours(words, codes, common)
-            pair = left * KINDS + right
+            ranks = _ranks(words, common)
+            pair = np.concatenate([np.zeros(0, np.uint16), *((left * KINDS + right).astype(np.uint16) for _, left, right in _neighbours(ranks, codes))])
+            own = codes[codes > 0].astype(np.int64) - 1
             best, classes = np.full(len(words), -np.inf), np.zeros(len(words), np.int64)
             for k in range(SHARED):
                 fit = np.bincount(own, pairs[k][pair], len(words))
                 classes[fit > best] = OWN + k
                 best = np.maximum(best, fit)
             classes = np.where(ranks < OWN, ranks, classes)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.bincount(own, minlength=len(words))), pa.array(classes.astype(np.int16))], ["word", "n", "class"])
+            counts = np.bincount(codes, minlength=len(words) + 1)[1:]
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts), pa.array(classes.astype(np.int16))], ["word", "n", "class"])
 
     votes = chunks.select("words", "codes").mapInArrow(run, "word long, n long, class short").repartition("word")
     votes = votes.groupBy("word", "class").agg(F.sum("n").alias("n"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -178,3 +179,18 @@ def test_dictionaries_hold_pieces_of_whole_texts():
     assert compression_quality._dictionary(["ab", "c"], 8192) == b"ab\nc"
     ends = compression_quality._dictionary(["x" * 9000 + "y" * 512], 1024)
     assert ends == b"x" * 512 + b"y" * 512
+
+
+def test_neighbours_of_a_large_chunk_take_little_memory(monkeypatch):
+    rng = np.random.default_rng(4)
+    ranks = rng.permutation(np.minimum(np.arange(5000), word_prediction.COMMON))
+    codes = np.concatenate([[0], rng.integers(0, 5001, 1 << 20), [0]]).astype(np.uint16)
+    tracemalloc.start()
+    total = sum(len(own) for own, _, _ in word_prediction._neighbours(ranks, codes))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == np.count_nonzero(codes) and peak < 16e6
+    whole = [np.concatenate(x) for x in zip(*word_prediction._neighbours(ranks, codes[:5000]), strict=True)]
+    monkeypatch.setattr(word_prediction, "PART_WORDS", 7)
+    parts = [np.concatenate(x) for x in zip(*word_prediction._neighbours(ranks, codes[:5000]), strict=True)]
+    assert all(np.array_equal(a, b) for a, b in zip(whole, parts, strict=True))

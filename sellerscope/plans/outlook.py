@@ -13,6 +13,9 @@ from sellerscope.operators.core import qualifying_payments
 from sellerscope.plans import quarter as Q
 from sellerscope.sources.tables import read_input
 
+#: Payments of which one task remembers the ids to find copies.
+PAYMENTS_PER_TASK = 1_000_000
+
 
 def _month_number(day) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
@@ -81,10 +84,13 @@ def build_excessive_dispute_months(payments: DataFrame, chargebacks: DataFrame,
     cb = chargebacks.select("chargeback_id", "user_token", month.alias("month"), "chargeback_cents").distinct()
     cb = cb.groupBy("user_token", "month").agg(
         F.count(F.lit(1)).alias("cb_cnt"), F.sum("chargeback_cents").alias("cents")).where(F.col("cb_cnt") >= min_disputes)
-    # Payments are freed of copies only where a seller has enough disputes.
+    # Payments are freed of copies only where a seller has enough disputes. They are dealt out by id
+    # first, to more tasks the more payments there are, so that no task has to remember many ids.
+    tasks = max(int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions")), payments.count() // PAYMENTS_PER_TASK + 1)
     paid = payments.where(F.col("is_gpv") == 1).select(
         "payment_id", F.col("unit_token").alias("user_token"), F.trunc("payment_trx_recognized_date", "month").alias("month"))
-    paid = paid.join(cb.select("user_token", "month"), ["user_token", "month"], "left_semi").distinct().groupBy(
+    paid = paid.join(cb.select("user_token", "month"), ["user_token", "month"], "left_semi").repartition(
+        tasks, "payment_id").distinct().groupBy(
         "user_token", "month").agg(F.count(F.lit(1)).alias("payment_cnt"))
     found = cb.join(paid, ["user_token", "month"], "left").fillna({"payment_cnt": 0}).where(
         F.col("cb_cnt") * per_payments >= F.col("payment_cnt"))

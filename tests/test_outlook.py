@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
 import pytest
@@ -96,6 +97,15 @@ def test_excessive_dispute_months(spark):
         (1, 3, 300, 0.01, 1), (2, 4, 0, None, 2), (5, 3, 0, None, 1)]
 
 
+def test_many_payments_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(outlook, "PAYMENTS_PER_TASK", 10)
+    cb = [dispute(i, "A", TS(2021, 1, 1), TS(2021, 1, 2), 100) for i in range(3)]
+    payments = [pay("A", D(2021, 1, 9), 1, pid=i) for i in range(150)] * 2
+    found = outlook.build_excessive_dispute_months(frame(spark, schemas.PAYMENTS, payments), frame(spark, schemas.CHARGEBACKS, cb))
+    assert [(r["cb_cnt"], r["payment_cnt"]) for r in found.collect()] == [(3, 150)]
+    assert re.search(r"hashpartitioning\(payment_id#\d+L?, 31\)", found._jdf.queryExecution().toString())
+
+
 def test_rate_change_effects_add_up(spark, root):
     trend = Q.qtr_trend(spark, os.path.join(root, "sf0.01"))
     rows = outlook.build_rate_change_drivers(trend).collect()

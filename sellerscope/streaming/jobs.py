@@ -177,7 +177,7 @@ def payments_table(spark: SparkSession, data_dir: str, out_dir: str, max_files_p
         return old.join(new.select("payment_id"), "payment_id", "left_anti").select(*names).unionByName(latest)
 
     run_available(stream_input(spark, data_dir, "payments", max_files_per_trigger),
-                  lambda batch, batch_id: table.merge(batch.select(*names).distinct(), batch_id, combine), out_dir)
+                  lambda batch, batch_id: table.merge(batch.select(*names), batch_id, combine), out_dir)
     return table.read(spark)
 
 

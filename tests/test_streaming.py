@@ -118,3 +118,17 @@ def test_a_late_flag_joins_two_bursts(spark, scratch_dir):
 def test_streams_start_without_rows_that_count(spark, scratch_dir):
     load = Loads(spark, scratch_dir, "payments", J.seller_daily_totals)
     assert load((1, None, dt.datetime(2021, 1, 1), dt.date(2021, 1, 1), "USD", 0, "API", 5)) == []
+
+
+def test_payments_are_merged_without_a_shuffle_for_copies(spark, root, scratch_dir, monkeypatch):
+    """The merge itself keeps one row per id, so a load goes into it as it was read."""
+    merge, plans = PartitionVersions.merge, []
+
+    def watched(table, new, load, combine):
+        plans.append(new._jdf.queryExecution().executedPlan().toString())
+        merge(table, new, load, combine)
+
+    monkeypatch.setattr(PartitionVersions, "merge", watched)
+    found = J.payments_table(spark, os.path.join(root, "sf0.001"), scratch_dir)
+    assert found.count() == found.select("payment_id").distinct().count() > 0
+    assert plans and not any("Exchange" in p for p in plans)

@@ -16,8 +16,8 @@ from sellerscope.streaming.store import PartitionVersions, month_part
 DAYS = 90
 #: How far behind the newest rows of its input a row may come and still count.
 LATENESS = "7 days"
-#: Parts into which the flags of one seller are dealt, so that the busiest one is spread over tasks.
-SPREAD = 8
+#: Parts into which the flags of one seller and span of days are dealt, so that the busiest one is spread over tasks.
+SPREAD = 4
 
 
 def _instant(time: str) -> Column:
@@ -30,20 +30,24 @@ def followed_flags(rule_results: DataFrame, chargebacks: DataFrame, days: int =
     """Flags of two streams that a dispute ending in a loss follows within ``days`` x 24 hours, each flag once.
 
     Watermarks bound what is kept: a flag is forgotten when its time has run out, and a loss
-    when no flag before it can still come. The slower input sets the pace for both.
+    when no flag before it can still come. The slower input sets the pace for both. Time is cut into
+    spans of ``days``: a flag is compared only with the losses of its span and the next.
     """
+    span = days * 86_400_000
     flags = rule_results.where("rule_outcome = 'FLAG' and user_token is not null and created_at_millis is not null").select(
         "rule_result_id", "rule_name", "user_token", "created_at_millis", F.timestamp_millis("created_at_millis").alias("flagged"),
-        F.pmod("rule_result_id", F.lit(SPREAD)).cast("int").alias("part"))
+        F.pmod("rule_result_id", F.lit(SPREAD)).cast("int").alias("part"), F.floor(F.col("created_at_millis") / span).alias("span"))
     disputed = _instant("chargeback_created_at")
     losses = chargebacks.where("loss_cents > 0 and user_token is not null").select(
         F.col("user_token").alias("loser"), disputed.alias("disputed"), F.unix_micros(disputed).alias("disputed_micros"),
-        F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("loss_part"))
+        F.explode(F.sequence(F.lit(0), F.lit(2 * SPREAD - 1))).alias("copy"))
+    losses = losses.select("loser", "disputed", "disputed_micros", F.pmod("copy", F.lit(SPREAD)).alias("loss_part"),
+                           (F.floor(F.col("disputed_micros") / (span * 1000)) - F.floor(F.col("copy") / SPREAD)).alias("loss_span"))
     # The days of an interval can be an hour longer or shorter where clocks change, so
     # one day more bounds what is kept, and the numbers decide.
     in_time = F.expr(f"disputed > flagged and disputed <= flagged + interval '{days + 1}' day")
-    in_time &= F.col("disputed_micros") <= (F.col("created_at_millis") + days * 86_400_000) * 1000
-    same = (F.col("user_token") == F.col("loser")) & (F.col("part") == F.col("loss_part"))
+    in_time &= F.col("disputed_micros") <= (F.col("created_at_millis") + span) * 1000
+    same = (F.col("user_token") == F.col("loser")) & (F.col("part") == F.col("loss_part")) & (F.col("span") == F.col("loss_span"))
     return flags.withWatermark("flagged", lateness).join(losses.withWatermark("disputed", lateness), same & in_time, "left_semi")
 
 

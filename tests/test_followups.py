@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 
@@ -45,3 +46,19 @@ def test_losses_that_come_in_later_runs(spark, scratch_dir, zone):
         assert run() == [0, 2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_flags_are_compared_only_with_losses_of_near_days(spark):
+    """Flags and losses of one made-up seller over three years, around the edges of spans of 90 days."""
+    rng, hour = random.Random(2), 3_600_000
+    edge = 200 * followups.DAYS * 24 * hour
+    flags = [edge + rng.randrange(-1, 13) * 90 * 24 * hour + rng.choice([-1, 0, 1, 40 * 24 * hour]) for _ in range(60)]
+    losses = [edge + k * 90 * 24 * hour + rng.choice([-1, 0, 1, 70 * 24 * hour]) for k in (0, 1, 3, 4, 8, 12)]
+    at = lambda millis: dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=millis)
+    results = spark.createDataFrame([(i, "A", "R", "FLAG", t) for i, t in enumerate(flags)], INPUTS["rule_results"])
+    disputes = spark.createDataFrame([(i, None, "A", at(t), at(t), None, 10, 5) for i, t in enumerate(losses)], INPUTS["chargebacks"])
+    found = followups.followed_flags(results, disputes)
+    want = [i for i, t in enumerate(flags) if any(t < x <= t + 90 * 24 * hour for x in losses)]
+    assert sorted(r["rule_result_id"] for r in found.collect()) == want and 0 < len(want) < len(flags)
+    keys = next(line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "LeftSemi" in line)
+    assert "span#" in keys and "loss_span#" in keys

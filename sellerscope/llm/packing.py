@@ -7,16 +7,19 @@ planned places by their rank among the pieces of their length.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +30,26 @@ REMEMBERED_WORDS = 800_000
 #: New words that are encoded as one text, with a character between them that texts hardly ever hold.
 JOINED_WORDS = 24
 BETWEEN_WORDS = "\x01"
-#: Documents whose new words are encoded together.
-BLOCK_DOCUMENTS = 128
+#: Bytes of text whose words are looked up together; only a single longer text takes more.
+BLOCK_BYTES = 4_000_000
+#: Rules of vocabularies that ignore case and always cut between letters and punctuation.
+CASELESS_RULES = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]
+CUTTING_RULE = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+#: Letters that stay single letters in small type and in every normal form.
+LETTERS = "a-zß-öø-ÿā-įı-žά-ώа-џ"
+#: ASCII digits and punctuation, but no apostrophe, which may begin an ending such as 's, and none of the signs in ``TOKEN_SIGNS``.
+PUNCTUATION = r"!-&(-;=?-@\[-`{}~"
+TOKEN_SIGNS = set("<|>")
+WORD_IN_PUNCTUATION = f"^(?P<before>[{PUNCTUATION}]*)(?P<word>[{LETTERS}]+)(?P<after>[{PUNCTUATION}]*)$"
+WIDE_SPACE = re.compile(r"[^\S\x00-\x7f]")
 
 
 class WordEncoder:
-    """Encodes texts word by word with a vocabulary that never joins characters across white space."""
+    """Encodes texts word by word with a vocabulary that never joins characters across white space.
+
+    If the vocabulary also ignores case and cuts off punctuation, a word is learned
+    once for all the ways in which it stands in texts.
+    """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -40,6 +57,12 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        with open(tokenizer_file, encoding="utf-8") as f:
+            rules = json.load(f)
+        self.caseless = (rules["normalizer"] or {}).get("normalizers") == CASELESS_RULES
+        cuts = ((rules["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
+        self.added = [t["content"] for t in rules["added_tokens"]]
+        self.cuts_punctuation = self.caseless and cuts.get("pattern") == CUTTING_RULE and all(TOKEN_SIGNS & set(t) for t in self.added)
         self.known: dict[str, bytes] = {}
         self.between = self._ids([BETWEEN_WORDS])[0]
 
@@ -48,8 +71,9 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         size = JOINED_WORDS if len(self.between) == 1 else 1
-        groups = [words[at : at + size] for at in range(0, len(words), size)]
-        for group, ids in zip(groups, self._ids([f" {BETWEEN_WORDS} ".join(g) for g in groups]), strict=True):
+        for at in range(0, len(words), size):  # one at a time, as encodings take far more memory than texts
+            group = words[at : at + size]
+            (ids,) = self._ids([f" {BETWEEN_WORDS} ".join(group)])
             cuts = np.flatnonzero(ids == self.between[0]).tolist() if size > 1 else []
             if len(cuts) == len(group) - 1:
                 data = ids.tobytes()
@@ -58,21 +82,45 @@ class WordEncoder:
                 parts = [i.tobytes() for i in self._ids(group)]
             self.known.update(zip(group, parts, strict=True))
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        split = [words_of(t or "") for t in texts]
-        words = set().union(*split)
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
+    def _plain(self, text: str) -> str:
+        """The text with ASCII white space only, and in small letters where that can't change its ids."""
+        if not text.isascii():
+            text = WIDE_SPACE.sub(" ", text)
+        if not self.caseless:
+            return text
+        small = text.lower()
+        # Some letters join with an accent only when small, and a capital sigma becomes another letter at the end of a word.
+        same = text.isascii() or (is_normalized("NFC", text) and is_normalized("NFC", small) and "Σ" not in text)
+        return small if same and not any(token in small for token in self.added) else text
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in distinct if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
-        self._learn(list(words.difference(self.known)))
-        return (b"".join(map(self.known.__getitem__, w)) for w in split)
-
+            new = [w for w in distinct if w not in self.known]
+        self._learn(new)
+        return pa.array([self.known[w] for w in distinct], pa.large_binary()).take(coded.indices)
 
-def words_of(text: str) -> list[str]:
-    """The text split at white space; Python also splits at four control characters, which aren't white space to tokenizers."""
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-        return re.split("[ \n]+", text)
-    return text.split()
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
+        split = pc.ascii_split_whitespace(pa.array([self._plain(t or "") for t in texts], pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        if self.cuts_punctuation:
+            found = pc.extract_regex(words, WORD_IN_PUNCTUATION)
+            before, word, after = (pc.struct_field(found, name) for name in ("before", "word", "after"))
+            parts = [pc.fill_null(before, ""), pc.coalesce(word, words), pc.fill_null(after, "")]
+            ids, n = self._looked_up(pa.concat_arrays(parts)), len(words)
+            word_ids = pc.binary_join_element_wise(ids[:n], ids[n : 2 * n], ids[2 * n :], pa.scalar(b"", pa.large_binary()))
+        else:
+            word_ids = self._looked_up(words)
+        ids = word_ids.take(coded.indices)
+        _, ends, data = ids.buffers()
+        cuts = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        return (data[a:b].to_pybytes() for a, b in pairwise(cuts))
 
 
 @lru_cache(maxsize=1)
@@ -81,13 +129,20 @@ def _encoder(tokenizer_file: str) -> WordEncoder:
     return WordEncoder(tokenizer_file)
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in blocks of about ``BLOCK_BYTES`` of text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    block = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in pairwise(cuts) if b > a)
+
+
 def _pieces(tokenizer_file: str, size: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(tokenizer_file), np.uint32(end_id).tobytes()
         kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
         for batch in batches:
-            for first in range(0, batch.num_rows, BLOCK_DOCUMENTS):
-                part = batch.slice(first, BLOCK_DOCUMENTS)
+            for part in _blocks(batch):
                 rows = []
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist()), strict=True):
                     ids += end

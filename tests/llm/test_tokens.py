@@ -77,6 +77,34 @@ def test_packed_pieces_are_whole_and_gapless(spark, token_dir, tokenizer_dir):
     assert_gapless(rows, 2048)
 
 
+def test_a_word_is_learned_once_for_all_its_forms(tokenizer_dir):
+    encoder = packing.WordEncoder(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
+    list(encoder.encode(['Harbour harbour, HARBOUR. (harbour) "Harbour"', "harbour! Überfahrt, überfahrt."]))
+    assert sorted(w for w in encoder.known if "a" in w) == ["harbour", "überfahrt"]
+
+
+def test_forms_of_words_have_the_ids_of_the_library(tokenizer_dir):
+    """Accents, capitals and signs that change with their neighbours; the texts are made up for the test."""
+    letters = [chr(c) for c in range(32, 0x530)]
+    texts = [f"The {c}, a{c}. ({c}b) {c}" for c in letters]
+    texts += ["H\u0331at, J\u030c. T\u0308", "\u0130. I\u0307. \u0130stanbul,", "ΟΔΟΣ, ΟΔΟΣ Σ.", "<|ENDOFTEXT|> End", "End.<|endoftext|>, THE", "<|endoftext|>."]
+    texts += ["It's, 'Tis don't. 'S 'em' a'LL", "a,b \",a\" ...a... 12a, a12. =\u0338a a=\u0338", "Un mot\u00a0: deux\u3000trois\u2003.", "a\x1cb\x1f c\x0bd\x0ce", " a ", "", None, "世界, Hello。"]
+    found = packing.WordEncoder(os.path.join(tokenizer_dir, "word_bpe_49k.json")).encode(texts)
+    library = tokenizer(tokenizer_dir, "word_bpe_49k.json")
+    for text, ids in zip(texts, found, strict=True):
+        assert ids == as_bytes(library.encode(text or "", add_special_tokens=False).ids), ascii(text)
+
+
+def test_other_vocabularies_keep_case_and_punctuation(tmp_path):
+    """A vocabulary of whole words, in which capitals and a trailing comma count."""
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    library = Tokenizer(models.WordLevel({"?": 0, "a": 1, "A": 2, "a,": 3}, unk_token="?"))
+    library.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    library.save(str(tmp_path / "words.json"))
+    assert list(packing.WordEncoder(str(tmp_path / "words.json")).encode(["a A a, b"])) == [as_bytes([1, 2, 3, 0])]
+
+
 def assert_gapless(rows, size: int) -> int:
     """Each sequence is filled from 0 without gaps and isn't too long; returns the number of sequences."""
     sequences = defaultdict(list)

@@ -11,7 +11,7 @@ import hashlib
 import json
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -88,9 +88,10 @@ class BytePairVocabulary:
             lowest = np.repeat(np.minimum.reduceat(rank, starts), lengths)
             final = lowest == _NONE
             if final.any():
-                cuts = np.flatnonzero(np.append(True, np.diff(owner[final]) != 0))
-                for i, ids in zip(owner[final][cuts], np.split(symbols[final], cuts[1:]), strict=True):
-                    results[i] = ids
+                done, done_owner = symbols[final], owner[final]
+                cuts = np.flatnonzero(np.append(True, np.diff(done_owner) != 0))
+                for i, (start, end) in zip(done_owner[cuts].tolist(), pairwise([*cuts.tolist(), len(done)]), strict=True):
+                    results[i] = done[start:end]
             chosen = (rank == lowest) & ~final
             # In a run of equal neighbours such as "aaa" the pairs overlap: every second one counts, from the left.
             places = np.flatnonzero(chosen)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -72,8 +72,11 @@ class PieceVocabulary:
         self._learn_pairs({p: -spec.pieces[i].score for p, i in self.ids.items()})
         inner = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.neighbours = np.sort(np.array([ord(a) << 32 | ord(b) for a, b in inner], np.int64))
-        free = not any("\n" in pair or (pair[1] == SPACE != pair[0]) for pair in inner)
-        self.words_of = re.compile(" +[^ \n]*|[^ \n]+|\n" if free else "(?s).+").findall
+        #: Whether no piece goes on from another character to a space, or holds a line end.
+        self.cuts_at_spaces = not any("\n" in pair or (pair[1] == SPACE != pair[0]) for pair in inner)
+        #: Characters that some piece holds right after a letter.
+        self.after_letters = {pair[1] for pair in inner if pair[0].isalpha()}
+        self.words_of = re.compile(" +[^ \n]*|[^ \n]+|\n" if self.cuts_at_spaces else "(?s).+").findall
         self.known: dict[str, bytes] = {}
 
     def _learn_pairs(self, cost: dict[str, float]) -> None:
@@ -173,7 +176,7 @@ class PieceVocabulary:
             cuts = np.append(0, np.cumsum(sizes))[cuts]
             symbols = np.repeat(symbols, sizes)
             symbols[np.repeat(other, sizes)] = self.byte_ids[np.frombuffer(text, np.uint8)]
-        return np.split(symbols, cuts)
+        return [symbols[i:j] for i, j in pairwise([0, *cuts.tolist(), len(symbols)])]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as 32-bit integers; null counts as empty. Names of control pieces are plain text."""

@@ -9,8 +9,11 @@ posting lists, the same bitmaps take the corpus-wide totals back to the document
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, compress, islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,13 @@ from sellerscope.llm.stages import written
 BLOCK_CHARS, BLOCK_DOCUMENTS = 6_000_000, 1 << 16
 #: Documents that are encoded together.
 BATCH_DOCUMENTS = 128
+#: Distinct words whose tokens a Python worker remembers; beyond it those learned last go, as common words come early.
+REMEMBERED_WORDS = 800_000
+#: Words with more characters hardly ever come again and are not remembered.
+LONGEST_REMEMBERED = 40
+#: Marks that are cut off the letters before them, unless a piece joins them to letters.
+MARKS = ",.;:!?"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ"
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 _DOCUMENT = pa.struct([("doc_id", pa.int64()), *[(c, pa.int64()) for c in _COUNTS], ("groups_sha256", pa.string()), ("groups", pa.string())])
 #: A bitmap in words of 16 documents, without empty words: words per pair, and number and bits of each word.
@@ -36,35 +46,78 @@ _INDEX_SQL = """block long, documents array<struct<doc_id: long, n_a: long, n_b:
     planes array<struct<sizes: binary, numbers: binary, bits: binary>>, place int, pair long, n_documents long, n_links long"""
 
 
-class PlainBytePairs(BytePairVocabulary):
-    """A byte-level vocabulary to which the strings of added tokens are plain text."""
+class Aligned(NamedTuple):
+    """How the tokens of a word or text lie over each other."""
 
-    def __init__(self, vocabulary_json: str):
-        super().__init__(vocabulary_json)
-        self.added_pattern, self.added_ids = None, {}
+    n_a: int
+    n_b: int
+    n_groups: int
+    #: ``A id << 32 | B id`` of every link, as 64-bit integers.
+    pairs: bytes
+    #: The groups written out, with a semicolon after each.
+    groups: bytes
+
+
+def _decoded(ids: list[np.ndarray], token_bytes: list[bytes]) -> Iterator[bytes]:
+    """The bytes of each word's tokens."""
+    tokens = list(map(token_bytes.__getitem__, np.concatenate(ids).tolist()))
+    return (b"".join(tokens[i:j]) for i, j in pairwise(accumulate(map(len, ids), initial=0)))
 
 
 class Aligner:
-    """Encodes texts with a byte-level vocabulary (A) and a SentencePiece model (B) and lays their tokens over each other."""
+    """Encodes texts with a byte-level vocabulary (A) and a SentencePiece model (B) and lays their tokens over each other.
+
+    Texts are cut where neither vocabulary joins characters. Both tokens end there, so
+    each word is encoded and aligned once, and texts are put together from their words.
+    """
 
     def __init__(self, vocabulary_json: str, model: bytes):
-        self.a, self.b = PlainBytePairs(vocabulary_json), PieceVocabulary(model)
+        self.a, self.b = BytePairVocabulary(vocabulary_json), PieceVocabulary(model)
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in v.token_bytes]) for v in (self.a, self.b))
         self.most = max(len(self.a_sizes), len(self.b_sizes))
         self.written_ids = [f"{i}{end}".encode() for end in ",|;" for i in range(self.most)]
-
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids under A and B of a space and each text; none if either doesn't give back those bytes."""
-        spaced = [f" {t}" if t else "" for t in texts]
-        for text, a, b in zip(spaced, self.a.encode(spaced), self.b.encode(texts), strict=True):
-            a, data = np.frombuffer(a, "<u4").astype(np.int64), text.encode()
-            same = all(b"".join(map(v.token_bytes.__getitem__, ids.tolist())) == data for v, ids in ((self.a, a), (self.b, b)))
-            yield (a, b.astype(np.int64)) if same else (a[:0], b[:0].astype(np.int64))
-
-    def aligned(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, int, bytes]:
-        """The pair ``A id << 32 | B id`` of every link, the number of groups, and the groups written out."""
-        if not len(a):
-            return a, 0, b""
+        marks = "".join(c for c in MARKS if c not in self.b.after_letters)
+        # B may join other white space than spaces and line ends to what is before it.
+        words = rf"\s*+[{LETTERS}]++(?=[ \n{marks}])|\s*+\S++(?:[^\S \n]\s*+\S*+)*+|\s++"
+        self.words_of = re.compile(words if self.b.cuts_at_spaces else "(?s).+").findall
+        self.known: dict[str, Aligned | None] = {}
+
+    def align(self, texts: list[str | None]) -> Iterator[Aligned]:
+        """The tokens of a space and each text; none if the text is null or empty or either vocabulary doesn't give back its bytes."""
+        split = [self.words_of(f" {t}") if t else [] for t in texts]
+        words = set().union(*split)
+        if len(self.known) + len(words) > REMEMBERED_WORDS:
+            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
+        new = list(words.difference(self.known))
+        if new:
+            self._learn(new)
+        for text_words in split:
+            parts = list(map(self.known.__getitem__, text_words))
+            if not parts or None in parts:
+                yield Aligned(0, 0, 0, b"", b"")
+            else:
+                n_a, n_b, n_groups, pairs, groups = zip(*parts, strict=True)
+                yield Aligned(sum(n_a), sum(n_b), sum(n_groups), b"".join(pairs), b"".join(groups))
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.known[word]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode and align new words, all together; those that aren't given back byte for byte become None."""
+        split = [self.a.word_pattern.findall(w) for w in words]
+        parts = iter(self.a.merged([w.encode() for s in split for w in s]))
+        a_ids = [next(parts) if len(s) == 1 else np.concatenate([next(parts) for _ in s]) for s in split]
+        b_ids = self.b.merged(words)
+        texts = zip(words, _decoded(a_ids, self.a.token_bytes), _decoded(b_ids, self.b.token_bytes), strict=True)
+        same = [a == b == word.encode() for word, a, b in texts]
+        self.known.update(dict.fromkeys(words))
+        if any(same):
+            words, a_ids, b_ids = (list(compress(c, same)) for c in (words, a_ids, b_ids))
+            self.known.update(zip(words, self._aligned(a_ids, b_ids), strict=True))
+
+    def _aligned(self, a_ids: list[np.ndarray], b_ids: list[np.ndarray]) -> Iterator[Aligned]:
+        """Lay the tokens of many words over each other, as if they were one text."""
+        a, b = np.concatenate(a_ids), np.concatenate(b_ids)
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
         ends = ends[np.append(True, ends[1:] != ends[:-1])]  # between two ends lies one token of each side
@@ -79,7 +132,17 @@ class Aligner:
         b_marks[b_last] += 2 * self.most
         order[np.arange(len(a)) + np.append(0, b_last + 1)[a_group]] = a_marks
         order[np.arange(len(b)) + (a_last + 1)[b_group]] = b_marks
-        return a[at_a] << 32 | b[at_b], len(a_last), b"".join(map(self.written_ids.__getitem__, order.tolist()))[:-1]
+        written_ids = list(map(self.written_ids.__getitem__, order.tolist()))
+        pairs = (a[at_a] << 32 | b[at_b]).tobytes()
+
+        n_a, n_b = (np.array([len(i) for i in ids]) for ids in (a_ids, b_ids))
+        token = np.cumsum(n_a)  # where each word ends among the tokens of A, the links and the groups
+        link = np.searchsorted(ends, a_ends[token - 1]) + 1
+        group = np.searchsorted(a_last, token - 1) + 1
+        n_groups = np.diff(group, prepend=0)
+        links, tokens = (pairwise([0, *cuts.tolist()]) for cuts in (8 * link, token + np.cumsum(n_b)))
+        for *counts, (first, last), (start, end) in zip(n_a.tolist(), n_b.tolist(), n_groups.tolist(), links, tokens, strict=True):
+            yield Aligned(*counts, pairs[first:last], b"".join(written_ids[start:end]))
 
 
 @lru_cache(maxsize=1)
@@ -172,9 +235,9 @@ def link_index(docs: DataFrame, vocabulary_file: str, model_file: str, with_grou
             for at in range(0, batch.num_rows, BATCH_DOCUMENTS):
                 part = batch.slice(at, BATCH_DOCUMENTS)
                 texts = part.column("text").to_pylist()
-                for doc_id, text, (a, b) in zip(part.column("doc_id").to_pylist(), texts, aligner.encode(texts), strict=True):
-                    pairs, n_groups, groups = aligner.aligned(a, b)
-                    row = {"doc_id": doc_id, "n_a": len(a), "n_b": len(b), "n_groups": n_groups, "n_links": len(pairs),
+                for doc_id, text, found in zip(part.column("doc_id").to_pylist(), texts, aligner.align(texts), strict=True):
+                    pairs, groups = np.frombuffer(found.pairs, np.int64), found.groups[:-1]
+                    row = {"doc_id": doc_id, "n_a": found.n_a, "n_b": found.n_b, "n_groups": found.n_groups, "n_links": len(pairs),
                            "groups_sha256": hashlib.sha256(groups).hexdigest() if groups else "", "groups": groups.decode() if with_groups else None}
                     block.add(row, pairs, len(text or ""))
                     if block.chars >= BLOCK_CHARS or len(block.documents) == BLOCK_DOCUMENTS:

@@ -120,6 +120,34 @@ def test_alignments_match_a_plain_walk(spark, piece_dir, tokenizer_dir, library)
     assert {r[0]: tuple(r)[1:] for r in queries.aligned_documents(spark, piece_dir).collect()} == want
 
 
+@pytest.fixture
+def aligner(tokenizer_dir, model_file):
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as f, open(model_file, "rb") as g:
+        return token_alignment.Aligner(f.read(), g.read())
+
+
+def test_each_word_is_aligned_once(aligner, monkeypatch):
+    learned = []
+    learn = aligner._learn
+    monkeypatch.setattr(aligner, "_learn", lambda words: (learned.extend(words), learn(words)))
+    first = list(aligner.align(["the red fox, the red hen.\nA fox", "red, red, red"]))
+    assert sorted(learned) == sorted([" the", " red", " fox", ",", " hen", ".", "\nA"])
+    assert list(aligner.align(["the red fox, the red hen.\nA fox", "red, red, red"])) == first
+    assert len(learned) == 7
+
+
+def test_words_align_as_they_do_in_whole_texts(aligner):
+    rng = random.Random(8)
+    # Made-up texts of parts that the vocabularies join or cut in different ways.
+    parts = ["a", "the", "It", "'s", "'", ",", ".", "!", ";", " ", "  ", "\n", "\r", "\r\n", "\t", "\x1c", "\x85", "\xa0", "é", "e\u0301", "²", "42", "漢字", "、", "🙂", "Σ", "_", ")", "}"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 40))) for _ in range(2000)]
+    by_word = list(aligner.align([*texts, "a▁b", "", None]))
+    aligner.words_of, aligner.known = lambda text: [text], {}
+    assert by_word == list(aligner.align([*texts, "a▁b", "", None]))
+    assert all(found.n_a for found in by_word[:-3])
+    assert not any(found.n_a for found in by_word[-3:])
+
+
 def test_bitmaps_keep_how_often_each_document_holds_a_pair():
     rng = np.random.default_rng(4)
     times = rng.integers(0, 40, (30, 500)) * (rng.random((30, 500)) < 0.3)
